@@ -18,6 +18,9 @@ from rainfare.operators import aggregates, cleaning, impact, marts, quality
 from rainfare.operators import forecast as forecasting
 from rainfare.operators import weather as weather_ops
 from rainfare.plans.frames import TripFrames
+from rainfare.plans.job import TripWeatherJob, counts_frame
+from rainfare.plans.workspace import new_run
+from rainfare.sources.extract import extracted_counts
 from rainfare.sources.folder import TripSources
 
 
@@ -264,3 +267,121 @@ def flatten_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather_ops.weather_days(docs, parse_dates=False).select(
         "date", "temp_max", "temp_min", "precip"
     )
+
+
+# Published tables, views and exports. Each call runs in a fresh folder and
+# database under the session's shared checkpoint folder.
+
+
+def job(spark: SparkSession, source_dir: str, label: str) -> TripWeatherJob:
+    """A batch job over the inputs in ``source_dir`` with its own output folder."""
+    root, database = new_run(spark, label)
+    return TripWeatherJob(TripSources.from_folder(spark, source_dir), root, database)
+
+
+def trips_processed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trip fact, written as a date-partitioned table and read back."""
+    run = job(spark, source_dir, "trips_processed")
+    run.publish_processed()
+    return run.processed()
+
+
+def _published_aggregate(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    run = job(spark, source_dir, name)
+    run.publish_processed()
+    run.publish_aggregates([name], export=False)
+    return run.table(name)
+
+
+def daily_aggregations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, revenue, averages and weather per pickup day and borough, as a published table."""
+    return _published_aggregate(spark, source_dir, "daily_aggregations")
+
+
+def hourly_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip count and fare level per pickup hour and weekday, as a published table."""
+    return _published_aggregate(spark, source_dir, "hourly_patterns")
+
+
+def vendor_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, averages and revenue per vendor, as a published table."""
+    return _published_aggregate(spark, source_dir, "vendor_performance")
+
+
+def _published_view(spark: SparkSession, source_dir: str, view: str) -> DataFrame:
+    run = job(spark, source_dir, view)
+    run.publish_processed()
+    run.publish_aggregates(export=False)
+    run.create_views()
+    return run.table(view)
+
+
+def vw_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The view of revenue per day and borough, in date order."""
+    return _published_view(spark, source_dir, "vw_daily_revenue")
+
+
+def vw_vendor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The view of trips and revenue per vendor."""
+    return _published_view(spark, source_dir, "vw_vendor_summary")
+
+
+def daily_weather_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flagship mart, materialized from the published daily aggregates and exported."""
+    run = job(spark, source_dir, "daily_weather_impact")
+    run.publish_processed()
+    run.publish_aggregates(["daily_aggregations"], export=False)
+    run.publish_mart()
+    return run.table("daily_weather_impact")
+
+
+def publish_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the three aggregates and two views; rows per loaded table."""
+    run = job(spark, source_dir, "publish_aggregates")
+    run.publish_processed()
+    counts = run.publish_aggregates()
+    run.create_views()
+    return counts_frame(spark, counts)
+
+
+def trip_weather_etl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole batch job; rows of each published table and view, read back."""
+    return counts_frame(spark, job(spark, source_dir, "trip_weather_etl").run())
+
+
+def list_published_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names and kinds of the objects the batch job publishes in its database."""
+    run = job(spark, source_dir, "list_published_tables")
+    run.run()
+    return run.list_published()
+
+
+def export_published_table(
+    spark: SparkSession, source_dir: str, name: str = "daily_weather_impact"
+) -> DataFrame:
+    """Run the job, export one published object to Parquet, and read the copy back."""
+    run = job(spark, source_dir, "export_published_table")
+    run.run()
+    return run.export(name)
+
+
+def snapshot_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite a Parquet copy of each source; rows per copy, read back."""
+    counts = job(spark, source_dir, "snapshot_raw_sources").snapshot_raw_sources()
+    return counts_frame(spark, counts, key="source")
+
+
+def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source's column and row count as read, weather flattened."""
+    f = frames(spark, source_dir)
+    flat = weather_ops.weather_days(f.sources.weather_docs, parse_dates=False).select(
+        "date", "temp_max", "temp_min", "precip"
+    )
+    return extracted_counts({"trips": f.trips, "zones": f.zones, "weather": flat})
+
+
+def quarantine_invalid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct trip records that cleaning rejects, with reasons, from their own table."""
+    run = job(spark, source_dir, "quarantine_invalid_trips")
+    run.publish_quarantine()
+    return run.table("quarantined_trips")
