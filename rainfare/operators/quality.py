@@ -126,7 +126,9 @@ def outlier_rows(
 ) -> DataFrame:
     """Processed trips with a measure outside its bounds, naming those measures."""
     bounds = _bounds(fact, columns, k)
-    flagged = fact.withColumn("outlier_columns", names_where([(c, _outside(c, bounds)) for c in columns]))
+    flags = fact.withColumns({f"_out_{c}": _outside(c, bounds) for c in columns})
+    named = names_where([(c, F.col(f"_out_{c}")) for c in columns])
+    flagged = flags.withColumn("outlier_columns", named)
     return flagged.where(F.size("outlier_columns") > 0).select(
         "tpep_pickup_datetime",
         "tpep_dropoff_datetime",
