@@ -59,8 +59,16 @@ def clean_trips(trips: DataFrame) -> DataFrame:
     Nothing else is removed: zero passengers, negative totals or durations and
     stamps outside the expected period all stay.
     """
-    valid = trips.where(distance_ok() & fare_ok())
-    return fill_defaults(valid.distinct())
+    return fill_defaults(keep_valid(trips).distinct())
+
+
+def keep_valid(trips: DataFrame) -> DataFrame:
+    """Rows whose distance and fare are numbers above zero.
+
+    A plain conjunction, so the ``> 0`` comparisons reach the Parquet reader
+    as pushed filters; a NULL result drops the row like a false one.
+    """
+    return trips.where(is_positive("trip_distance") & is_positive("fare_amount"))
 
 
 def rejection_reason() -> Column:

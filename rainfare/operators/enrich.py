@@ -34,9 +34,17 @@ def checked_lookup(
     key: str,
     what: str = "lookup",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    unique_by_construction: bool = False,
 ) -> DataFrame:
-    """The lookup, marked for broadcast if small enough; raises on a repeated key."""
-    rows, most = lookup_stats(lookup, key)
+    """The lookup, marked for broadcast if small enough; raises on a repeated key.
+
+    A lookup built by grouping on its key cannot repeat it; for such a lookup
+    only the row count is measured.
+    """
+    if unique_by_construction:
+        rows, most = lookup.count(), 1
+    else:
+        rows, most = lookup_stats(lookup, key)
     if most > 1:
         raise RepeatedKeyError(f"{what}: key {key!r} repeats on up to {most} rows")
     return F.broadcast(lookup) if rows <= max_broadcast_rows else lookup
@@ -50,32 +58,42 @@ def zone_lookup(zones: DataFrame) -> DataFrame:
     )
 
 
-def with_pickup_borough(
-    trips: DataFrame, zones: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Add ``pickup_borough``: the zone's Borough, NULL if the id is NULL or unknown."""
-    z = checked_lookup(zone_lookup(zones), "_zone_id", "zones", max_broadcast_rows)
-    return trips.join(z, trips["PULocationID"] == z["_zone_id"], "left").drop("_zone_id")
+def checked_zones(zones: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The zone-to-borough lookup after its key and size checks."""
+    return checked_lookup(zone_lookup(zones), "_zone_id", "zones", max_broadcast_rows)
 
 
-def with_day_weather(
-    trips: DataFrame, dim: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+def checked_weather(
+    dim: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, unique_by_construction: bool = False
 ) -> DataFrame:
-    """Add ``pickup_date`` and that date's temp_max, temp_min and precip (NULL if none)."""
+    """The date-to-weather lookup after its key and size checks."""
     w = dim.select(F.col("date").alias("_weather_date"), "temp_max", "temp_min", "precip")
-    w = checked_lookup(w, "_weather_date", "weather", max_broadcast_rows)
-    dated = trips.withColumn("pickup_date", F.to_date(PICKUP))
-    return dated.join(w, dated["pickup_date"] == w["_weather_date"], "left").drop(
-        "_weather_date"
+    return checked_lookup(
+        w, "_weather_date", "weather", max_broadcast_rows, unique_by_construction
     )
 
 
-def enrich_trips(
-    trips: DataFrame,
-    zones: DataFrame,
-    dim: DataFrame,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def with_pickup_borough(trips: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """Add ``pickup_borough``: the zone's Borough, NULL if the id is NULL or unknown.
+
+    ``zone_table`` is a lookup from ``checked_zones``.
+    """
+    return trips.join(
+        zone_table, trips["PULocationID"] == zone_table["_zone_id"], "left"
+    ).drop("_zone_id")
+
+
+def with_day_weather(trips: DataFrame, weather_table: DataFrame) -> DataFrame:
+    """Add ``pickup_date`` and that date's temp_max, temp_min and precip (NULL if none).
+
+    ``weather_table`` is a lookup from ``checked_weather``.
+    """
+    dated = trips.withColumn("pickup_date", F.to_date(PICKUP))
+    return dated.join(
+        weather_table, dated["pickup_date"] == weather_table["_weather_date"], "left"
+    ).drop("_weather_date")
+
+
+def enrich_trips(trips: DataFrame, zone_table: DataFrame, weather_table: DataFrame) -> DataFrame:
     """Trips with pickup_borough, pickup_date, temp_max, temp_min and precip appended."""
-    with_zone = with_pickup_borough(trips, zones, max_broadcast_rows)
-    return with_day_weather(with_zone, dim, max_broadcast_rows)
+    return with_day_weather(with_pickup_borough(trips, zone_table), weather_table)

@@ -47,11 +47,21 @@ class TripFrames:
         return metrics.trip_metrics(self.clean_trips)
 
     @cached_property
-    def trips_processed(self) -> DataFrame:
-        return enrich.enrich_trips(
-            self.trip_metrics, self.zones, self.weather_dim, self.max_broadcast_rows
+    def zone_table(self) -> DataFrame:
+        """The checked zone lookup; a repeated zone id raises here."""
+        return enrich.checked_zones(self.zones, self.max_broadcast_rows)
+
+    @cached_property
+    def weather_table(self) -> DataFrame:
+        """The checked weather lookup (one row per date by construction)."""
+        return enrich.checked_weather(
+            self.weather_dim, self.max_broadcast_rows, unique_by_construction=True
         )
 
+    @cached_property
+    def trips_processed(self) -> DataFrame:
+        return enrich.enrich_trips(self.trip_metrics, self.zone_table, self.weather_table)
+
     def daily_aggregations(self, fact: DataFrame | None = None) -> DataFrame:
         return aggregates.daily_aggregations(self.trips_processed if fact is None else fact)
 

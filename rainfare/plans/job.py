@@ -17,13 +17,15 @@ ends with the same objects and rows as one clean run.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.operators import aggregates, enrich, marts
+from rainfare.operators import aggregates, marts
 from rainfare.operators import weather as weather_ops
 from rainfare.operators.cleaning import quarantine_invalid_trips
 from rainfare.plans import sinks
@@ -37,6 +39,20 @@ MART_TABLE = "daily_weather_impact"
 PUBLISHED = ["trips_processed", *AGGREGATE_TABLES, *VIEWS, MART_TABLE]
 
 
+def concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs and return their results.
+
+    Spark schedules jobs submitted from several threads side by side, so a
+    stage that leaves cores idle (a small write, a single-file scan) overlaps
+    with the others instead of running after them.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 @dataclass
 class TripWeatherJob:
     """One configured run of the batch job over a set of sources."""
@@ -67,7 +83,7 @@ class TripWeatherJob:
 
     def validate_inputs(self) -> None:
         """Fail before any write when the zone lookup repeats an id."""
-        enrich.checked_lookup(enrich.zone_lookup(self.sources.zones), "_zone_id", "zones")
+        self.frames.zone_table
 
     def snapshot_raw_sources(self) -> dict[str, int]:
         """Overwrite one Parquet copy per source; rows counted by reading the copy back.
@@ -80,11 +96,13 @@ class TripWeatherJob:
             "zones": self.sources.zones,
             "weather": flat_weather.select("date", "temp_max", "temp_min", "precip"),
         }
-        counts = {}
-        for name, df in copies.items():
-            sinks.overwrite_parquet(df, self.path("raw", name))
-            counts[name] = self.spark.read.parquet(self.path("raw", name)).count()
-        return counts
+
+        def copy(name: str) -> int:
+            sinks.overwrite_parquet(copies[name], self.path("raw", name))
+            return self.spark.read.parquet(self.path("raw", name)).count()
+
+        names = list(copies)
+        return dict(zip(names, concurrently(*[lambda n=n: copy(n) for n in names])))
 
     # Published objects
 
@@ -111,14 +129,17 @@ class TripWeatherJob:
     def publish_aggregates(self, names: list[str] | None = None, export: bool = True) -> dict[str, int]:
         """Replace the aggregate tables built from the published fact; export each."""
         built = aggregates.aggregate_trips(self.processed())
-        counts = {}
-        for name in names or AGGREGATE_TABLES:
-            counts[name] = sinks.replace_table(
+
+        def publish(name: str) -> int:
+            n = sinks.replace_table(
                 self.spark, built[name], self.qualified(name), self.path("tables", name)
             )
             if export:
                 self.export(name)
-        return counts
+            return n
+
+        chosen = names or AGGREGATE_TABLES
+        return dict(zip(chosen, concurrently(*[lambda n=n: publish(n) for n in chosen])))
 
     def create_views(self) -> list[str]:
         return sinks.create_views(self.spark, self.database)
@@ -154,8 +175,10 @@ class TripWeatherJob:
     def run(self) -> dict[str, int]:
         """The whole job; returns the rows of each published object, read back."""
         self.validate_inputs()
-        self.snapshot_raw_sources()
-        counts = {"trips_processed": self.publish_processed()}
+        self._ensure_database()
+        self.frames.trips_processed
+        _, n_processed = concurrently(self.snapshot_raw_sources, self.publish_processed)
+        counts = {"trips_processed": n_processed}
         counts.update(self.publish_aggregates())
         self.create_views()
         for view in VIEWS:

@@ -11,8 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def balanced_for(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without this, every task writes a file for every partition value it
+    holds. The rebalance hint lets adaptive execution gather each value into
+    few tasks, split values that are too large (a busy day) and merge small
+    ones, so files stay few and evenly sized.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as a Parquet folder, replacing whatever the folder held."""
+    if partition_by:
+        df = balanced_for(df, partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -37,6 +50,8 @@ def replace_table(
     depends on a leftover managed folder. The count is read back from the
     published table.
     """
+    if partition_by:
+        df = balanced_for(df, partition_by)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
