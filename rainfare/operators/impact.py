@@ -246,3 +246,61 @@ def trip_weather_impact_score(
             "weather_impact_score"
         ),
     )
+
+
+def zone_weather_sensitivity(
+    fact: DataFrame, high: float = HIGH_PRECIP, medium: float = MEDIUM_PRECIP
+) -> DataFrame:
+    """Per pickup zone: mean daily zone revenue on LOW, MEDIUM and HIGH days, and the drop.
+
+    Revenue is first summed per zone and day (partial aggregation absorbs a
+    busy zone), then each zone-day is banded by its day's precipitation.
+    Days of unknown precipitation are left out. ``drop_low_to_high`` is
+    1 - high_avg / low_avg, NULL when either is missing or low_avg is 0.
+    """
+    known = fact.where(F.col("pickup_date").isNotNull() & F.col("precip").isNotNull())
+    zone_days = known.groupBy(
+        "PULocationID", "pickup_date", severity_band("precip", high, medium).alias("band")
+    ).agg(exact_sum("total_amount", MONEY_SCALE).alias("revenue"))
+    wide = zone_days.groupBy("PULocationID").agg(
+        *[
+            exact_mean(F.when(F.col("band") == band, F.col("revenue")), MONEY_SCALE).alias(
+                f"{band.lower()}_avg"
+            )
+            for band in BANDS
+        ]
+    )
+    return wide.withColumn(
+        "drop_low_to_high", 1 - F.try_divide(F.col("high_avg"), F.col("low_avg"))
+    )
+
+
+def demand_by_band_hour(
+    fact: DataFrame, high: float = HIGH_PRECIP, medium: float = MEDIUM_PRECIP
+) -> DataFrame:
+    """Per pickup hour and precipitation band: trips and revenue, in total and per band day.
+
+    ``n_days`` counts the dates in the band over all hours, so hours without
+    trips on some days still divide by every day of the band.
+    """
+    known = fact.where(F.col("pickup_date").isNotNull() & F.col("precip").isNotNull())
+    per_day_hour = known.groupBy(
+        "pickup_date", "pickup_hour", severity_band("precip", high, medium).alias("band")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        exact_sum("total_amount", MONEY_SCALE, as_double=False).alias("revenue"),
+    )
+    days = per_day_hour.groupBy("band").agg(F.count_distinct("pickup_date").alias("n_days"))
+    per_hour = per_day_hour.groupBy("pickup_hour", "band").agg(
+        F.sum("trips").alias("trips"), F.sum("revenue").cast("double").alias("revenue")
+    )
+    joined = per_hour.join(F.broadcast(days), "band")
+    return joined.select(
+        "pickup_hour",
+        F.col("band").alias("precipitation_severity"),
+        "n_days",
+        "trips",
+        "revenue",
+        F.try_divide(F.col("trips").cast("double"), F.col("n_days")).alias("trips_per_day"),
+        F.try_divide(F.col("revenue"), F.col("n_days")).alias("revenue_per_day"),
+    )

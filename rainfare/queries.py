@@ -195,6 +195,16 @@ def trip_weather_impact_score(spark: SparkSession, source_dir: str) -> DataFrame
     return impact.trip_weather_impact_score(frames(spark, source_dir).trips_processed)
 
 
+def zone_weather_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup zone: mean daily revenue by precipitation band and the dry-to-heavy drop."""
+    return impact.zone_weather_sensitivity(frames(spark, source_dir).trips_processed)
+
+
+def demand_by_band_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue per pickup hour and precipitation band, also per band day."""
+    return impact.demand_by_band_hour(frames(spark, source_dir).trips_processed)
+
+
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """March daily borough revenue forecast from January and February."""
     return forecasting.revenue_forecast(frames(spark, source_dir).daily_aggregations())

@@ -290,3 +290,30 @@ SELECT pickup_date, COUNT(*) AS n_trips, {_sum('total_amount')} AS revenue
 FROM trips_processed
 WHERE pickup_date < (SELECT MIN(date) FROM weather_dim) OR pickup_date > (SELECT MAX(date) FROM weather_dim)
 GROUP BY pickup_date"""
+ZONE_WEATHER_SENSITIVITY_SQL = _with(*_PROCESSED_CHAIN) + f"""
+, zone_days AS (
+  SELECT PULocationID, pickup_date, {_band('precip')} AS band, {_sum('total_amount')} AS revenue
+  FROM trips_processed WHERE pickup_date IS NOT NULL AND precip IS NOT NULL
+  GROUP BY PULocationID, pickup_date, band
+),
+wide AS (
+  SELECT PULocationID,
+         {_mean("CASE WHEN band = 'LOW' THEN revenue END")} AS low_avg,
+         {_mean("CASE WHEN band = 'MEDIUM' THEN revenue END")} AS medium_avg,
+         {_mean("CASE WHEN band = 'HIGH' THEN revenue END")} AS high_avg
+  FROM zone_days GROUP BY PULocationID
+)
+SELECT *, 1 - high_avg / NULLIF(low_avg, 0) AS drop_low_to_high FROM wide"""
+DEMAND_BY_BAND_HOUR_SQL = _with(*_PROCESSED_CHAIN) + f"""
+, banded AS (
+  SELECT pickup_date, pickup_hour, total_amount, {_band('precip')} AS band
+  FROM trips_processed WHERE pickup_date IS NOT NULL AND precip IS NOT NULL
+),
+days AS (SELECT band, COUNT(DISTINCT pickup_date) AS n_days FROM banded GROUP BY band),
+per_hour AS (
+  SELECT pickup_hour, band, COUNT(*) AS trips, {_sum('total_amount')} AS revenue
+  FROM banded GROUP BY pickup_hour, band
+)
+SELECT p.pickup_hour, p.band AS precipitation_severity, d.n_days, p.trips, p.revenue,
+       CAST(p.trips AS DOUBLE) / d.n_days AS trips_per_day, p.revenue / d.n_days AS revenue_per_day
+FROM per_hour p JOIN days d ON p.band = d.band"""

@@ -34,6 +34,8 @@ CASES = [
     (queries.revenue_precip_quadrants, queries_sql.REVENUE_PRECIP_QUADRANTS_SQL),
     (queries.hourly_weather_impact, queries_sql.HOURLY_WEATHER_IMPACT_SQL),
     (queries.out_of_period_trips, queries_sql.OUT_OF_PERIOD_TRIPS_SQL),
+    (queries.zone_weather_sensitivity, queries_sql.ZONE_WEATHER_SENSITIVITY_SQL),
+    (queries.demand_by_band_hour, queries_sql.DEMAND_BY_BAND_HOUR_SQL),
 ]
 
 
