@@ -11,6 +11,8 @@ A multiplicative profile model fitted with plain aggregations:
 * band factor: the same ratio per precipitation band, after the weekday
   factor is applied.
 
+The feature rows (one per borough and day) are checkpointed once, so the
+fitting aggregations read them instead of re-deriving them from the trips.
 Pooling the ratios over boroughs weights them by revenue, so a sparse,
 low-revenue borough cannot distort the shared factors. Each fitted table is
 bounded by construction (one row per borough, seven weekdays, three bands)
@@ -72,7 +74,7 @@ def revenue_forecast(
     revenue is never an input. Columns: pickup_date, pickup_borough,
     predicted_revenue (never NULL).
     """
-    rows = forecast_features(daily, start, end)
+    rows = forecast_features(daily, start, end).checkpoint()
     train = rows.where(F.col("pickup_date") < F.lit(split))
     target = rows.where(F.col("pickup_date") >= F.lit(split))
 

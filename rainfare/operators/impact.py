@@ -168,13 +168,15 @@ def hourly_weather_impact(
 ) -> DataFrame:
     """Per pickup hour: revenue per HIGH day, per LOW day, and their ratio.
 
-    Trips are first summed per date, hour and band (a few thousand rows at most),
-    so the day counts and the hourly figures come from that small table.
+    Trips are first summed per date, hour and band (at most 24 rows a day)
+    and that small table is checkpointed, so the day counts and the hourly
+    figures read it instead of deriving the trips again.
     """
     banded = fact.where(F.col("pickup_date").isNotNull() & F.col("precip").isNotNull())
     per_day_hour = banded.groupBy(
         "pickup_date", "pickup_hour", severity_band("precip", high, medium).alias("band")
     ).agg(exact_sum("total_amount", MONEY_SCALE, as_double=False).alias("revenue"))
+    per_day_hour = per_day_hour.checkpoint()
     day_counts = per_day_hour.agg(
         F.count_distinct(F.when(F.col("band") == "HIGH", F.col("pickup_date"))).alias("h"),
         F.count_distinct(F.when(F.col("band") == "LOW", F.col("pickup_date"))).alias("l"),
@@ -289,7 +291,7 @@ def demand_by_band_hour(
     ).agg(
         F.count(F.lit(1)).alias("trips"),
         exact_sum("total_amount", MONEY_SCALE, as_double=False).alias("revenue"),
-    )
+    ).checkpoint()
     days = per_day_hour.groupBy("band").agg(F.count_distinct("pickup_date").alias("n_days"))
     per_hour = per_day_hour.groupBy("pickup_hour", "band").agg(
         F.sum("trips").alias("trips"), F.sum("revenue").cast("double").alias("revenue")

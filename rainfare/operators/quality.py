@@ -38,8 +38,13 @@ ACCEPTED_CODES: dict[str, list] = {
 }
 
 
-def _unpivot(wide: DataFrame, names: Sequence[str], value_columns: Mapping[str, str]) -> DataFrame:
-    """Turn a one-row frame with columns ``{name}{suffix}`` into one row per name."""
+def _unpivot(
+    wide: DataFrame, names: Sequence[str], value_columns: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Turn a one-row frame with columns ``{name}{suffix}`` into one row per name.
+
+    Columns named in ``keep`` are repeated on every output row.
+    """
     rows = [
         F.struct(
             F.lit(name).alias("_name"),
@@ -47,7 +52,7 @@ def _unpivot(wide: DataFrame, names: Sequence[str], value_columns: Mapping[str,
         )
         for name in names
     ]
-    return wide.select(F.inline(F.array(*rows)))
+    return wide.select(*keep, F.inline(F.array(*rows)))
 
 
 def null_rates(df: DataFrame, limit: float = NULL_RATE_LIMIT) -> DataFrame:
@@ -59,11 +64,10 @@ def null_rates(df: DataFrame, limit: float = NULL_RATE_LIMIT) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"{c}__nulls") for c in df.columns],
     )
-    long = _unpivot(counts, df.columns, {"null_count": "__nulls"}).select(
-        F.col("_name").alias("column_name"), "null_count"
+    long = _unpivot(counts, df.columns, {"null_count": "__nulls"}, keep=["_rows"]).select(
+        F.col("_name").alias("column_name"), "null_count", "_rows"
     )
-    rows = counts.select("_rows").scalar()
-    rate = F.try_divide(F.col("null_count").cast("double"), rows)
+    rate = F.try_divide(F.col("null_count").cast("double"), F.col("_rows"))
     return long.select(
         "column_name",
         "null_count",
@@ -72,33 +76,34 @@ def null_rates(df: DataFrame, limit: float = NULL_RATE_LIMIT) -> DataFrame:
     )
 
 
-def _bounds(fact: DataFrame, columns: Sequence[str], k: float) -> DataFrame:
-    stats = fact.agg(
+def measure_bounds(
+    fact: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS, k: float = OUTLIER_K
+) -> dict[str, tuple]:
+    """Mean, sample stddev and the k-sigma bounds of each column, from one aggregation job.
+
+    Only these few numbers reach the driver; they become literals of the
+    counting pass, so the fact is read twice in all, never once per bound.
+    """
+    row = fact.agg(
         *[
             agg
             for c in columns
             for agg in (F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__stddev"))
         ]
-    )
-    return stats.select(
-        *[
-            col
-            for c in columns
-            for col in (
-                F.col(f"{c}__mean"),
-                F.col(f"{c}__stddev"),
-                (F.col(f"{c}__mean") - k * F.col(f"{c}__stddev")).alias(f"{c}__lower"),
-                (F.col(f"{c}__mean") + k * F.col(f"{c}__stddev")).alias(f"{c}__upper"),
-            )
-        ]
-    )
-
-
-def _outside(column: str, bounds: DataFrame) -> Column:
-    lower = bounds.select(f"{column}__lower").scalar()
-    upper = bounds.select(f"{column}__upper").scalar()
+    ).first()
+    bounds = {}
+    for c in columns:
+        mean, sd = row[f"{c}__mean"], row[f"{c}__stddev"]
+        ok = mean is not None and sd is not None
+        bounds[c] = (mean, sd, mean - k * sd if ok else None, mean + k * sd if ok else None)
+    return bounds
+
+
+def _outside(column: str, lower: float | None, upper: float | None) -> Column:
+    if lower is None or upper is None:
+        return F.lit(False)
     c = F.col(column)
-    return F.coalesce((c < lower) | (c > upper), F.lit(False))
+    return F.coalesce((c < F.lit(lower)) | (c > F.lit(upper)), F.lit(False))
 
 
 def outlier_summary(
@@ -108,27 +113,33 @@ def outlier_summary(
 
     NULL values are neither counted nor outliers.
     """
-    bounds = _bounds(fact, columns, k)
-    counts = fact.agg(*[F.count_if(_outside(c, bounds)).alias(f"{c}__n") for c in columns])
-    stats = _unpivot(
-        bounds,
-        columns,
-        {"mean": "__mean", "stddev": "__stddev", "lower": "__lower", "upper": "__upper"},
+    bounds = measure_bounds(fact, columns, k)
+    counts = fact.agg(
+        *[F.count_if(_outside(c, bounds[c][2], bounds[c][3])).alias(f"{c}__n") for c in columns]
     )
-    n = _unpivot(counts, columns, {"n_outliers": "__n"})
-    return stats.join(F.broadcast(n), "_name").select(
-        F.col("_name").alias("column_name"), "mean", "stddev", "lower", "upper", "n_outliers"
+    stats = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                *[
+                    F.lit(v).cast("double").alias(name)
+                    for name, v in zip(("mean", "stddev", "lower", "upper"), bounds[c])
+                ],
+                F.col(f"{c}__n").alias("n_outliers"),
+            )
+            for c in columns
+        ]
     )
+    return counts.select(F.inline(stats))
 
 
 def outlier_rows(
     fact: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS, k: float = OUTLIER_K
 ) -> DataFrame:
     """Processed trips with a measure outside its bounds, naming those measures."""
-    bounds = _bounds(fact, columns, k)
-    flags = fact.withColumns({f"_out_{c}": _outside(c, bounds) for c in columns})
-    named = names_where([(c, F.col(f"_out_{c}")) for c in columns])
-    flagged = flags.withColumn("outlier_columns", named)
+    bounds = measure_bounds(fact, columns, k)
+    named = names_where([(c, _outside(c, bounds[c][2], bounds[c][3])) for c in columns])
+    flagged = fact.withColumn("outlier_columns", named)
     return flagged.where(F.size("outlier_columns") > 0).select(
         "tpep_pickup_datetime",
         "tpep_dropoff_datetime",
@@ -159,13 +170,14 @@ def rule_checks(records: DataFrame, rules: Mapping[str, Column] | None = None) -
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(~F.coalesce(cond, F.lit(False))).alias(f"{name}__bad") for name, cond in rules.items()],
     )
-    long = _unpivot(counts, list(rules), {"n_violations": "__bad"})
-    rows = counts.select("_rows").scalar()
+    long = _unpivot(counts, list(rules), {"n_violations": "__bad"}, keep=["_rows"])
     return long.select(
         F.col("_name").alias("rule"),
-        rows.alias("n_checked"),
+        F.col("_rows").alias("n_checked"),
         "n_violations",
-        (1 - F.try_divide(F.col("n_violations").cast("double"), rows)).alias("valid_share"),
+        (1 - F.try_divide(F.col("n_violations").cast("double"), F.col("_rows"))).alias(
+            "valid_share"
+        ),
     )
 
 

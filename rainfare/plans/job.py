@@ -60,7 +60,10 @@ class TripWeatherJob:
     sources: TripSources
     output_root: str
     database: str = "trip_weather"
-    partition_processed: bool = True
+    # Partitioning the fact by pickup date costs a second fact-sized shuffle
+    # (to gather each day into few files); the batch job reads the whole fact,
+    # so it is off by default. Date-bounded consumers can turn it on.
+    partition_processed: bool = False
 
     @property
     def spark(self):
@@ -110,7 +113,7 @@ class TripWeatherJob:
         sinks.ensure_database(self.spark, self.database, self.path("warehouse"))
 
     def publish_processed(self) -> int:
-        """Write the trip fact as a table, partitioned by pickup date by default."""
+        """Write the trip fact as a table, optionally partitioned by pickup date."""
         self.validate_inputs()
         self._ensure_database()
         partition_by = ["pickup_date"] if self.partition_processed else []

@@ -149,19 +149,24 @@ def day_revenue_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return impact.day_revenue_weather(mart(spark, source_dir))
 
 
+def _days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day table, checkpointed once: one row per date, read by several subqueries."""
+    return day_revenue_weather(spark, source_dir).checkpoint()
+
+
 def weather_impact_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-day impact score: shortfall of revenue against the typical dry day."""
-    return impact.weather_impact_scores(day_revenue_weather(spark, source_dir))
+    return impact.weather_impact_scores(_days(spark, source_dir))
 
 
 def revenue_loss_by_severity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days, mean day revenue and share lost per precipitation band."""
-    return impact.revenue_loss_by_severity(day_revenue_weather(spark, source_dir))
+    return impact.revenue_loss_by_severity(_days(spark, source_dir))
 
 
 def revenue_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loss per band against the dry-day baseline and its running total."""
-    return impact.revenue_waterfall(day_revenue_weather(spark, source_dir))
+    return impact.revenue_waterfall(_days(spark, source_dir))
 
 
 def borough_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,12 +176,12 @@ def borough_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_precip_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation and least-squares trend of day revenue against precipitation."""
-    return impact.revenue_precip_trend(day_revenue_weather(spark, source_dir))
+    return impact.revenue_precip_trend(_days(spark, source_dir))
 
 
 def revenue_precip_quadrants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each day placed as wetter or drier and richer or poorer than the mean day."""
-    return impact.revenue_precip_quadrants(day_revenue_weather(spark, source_dir))
+    return impact.revenue_precip_quadrants(_days(spark, source_dir))
 
 
 def hourly_weather_impact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,7 +295,7 @@ def job(spark: SparkSession, source_dir: str, label: str) -> TripWeatherJob:
 
 
 def trips_processed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The trip fact, written as a date-partitioned table and read back."""
+    """The trip fact, written as a published table and read back."""
     run = job(spark, source_dir, "trips_processed")
     run.publish_processed()
     return run.processed()
