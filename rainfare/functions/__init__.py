@@ -6,6 +6,7 @@ whole-stage code generation; none of them runs Python per row.
 
 from rainfare.functions.columns import (
     exact_mean,
+    exact_stddev,
     exact_sum,
     guarded_ratio,
     is_positive,
@@ -17,6 +18,7 @@ from rainfare.functions.columns import (
 
 __all__ = [
     "exact_mean",
+    "exact_stddev",
     "exact_sum",
     "guarded_ratio",
     "is_positive",

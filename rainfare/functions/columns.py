@@ -80,6 +80,19 @@ def exact_mean(c: ColumnOrName, scale: int = 2) -> Column:
     return F.try_divide(F.sum(fixed).cast("double"), F.count(fixed))
 
 
+def exact_stddev(c: ColumnOrName, scale: int = 2) -> Column:
+    """Sample standard deviation from exact decimal sums; NULL for fewer than two values.
+
+    n * sum(x^2) - sum(x)^2 is computed without rounding, so the result does
+    not depend on the order of addition and cannot go negative by cancellation.
+    """
+    x = _col(c).try_cast(f"decimal(18,{scale})")
+    n = F.count(x)
+    spread = n * F.sum(x * x) - F.sum(x) * F.sum(x)
+    variance = F.try_divide(spread.cast("double"), (n * (n - 1)).cast("double"))
+    return F.when(n > 1, F.sqrt(variance))
+
+
 def mean_minutes(minutes: ColumnOrName) -> Column:
     """Mean of a whole-second duration held in minutes, from exact second sums."""
     m = _col(minutes)

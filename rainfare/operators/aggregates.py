@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions import exact_mean, exact_sum, mean_minutes
+from rainfare.functions import exact_mean, exact_stddev, exact_sum, mean_minutes
 
 # Decimal places used when adding up money and miles, and weather measures.
 MONEY_SCALE = 2
@@ -43,12 +43,13 @@ def daily_aggregations(fact: DataFrame) -> DataFrame:
 def hourly_patterns(fact: DataFrame) -> DataFrame:
     """Trip count, mean fare and sample fare deviation per pickup hour and weekday.
 
-    ``fare_stddev`` is NULL for a single-trip group.
+    ``fare_stddev`` is the sample deviation from exact cent sums, NULL for a
+    single-trip group.
     """
     return fact.groupBy("pickup_hour", "pickup_day_of_week").agg(
         trip_count().alias("trip_count"),
         exact_mean("fare_amount", MONEY_SCALE).alias("avg_fare"),
-        F.stddev_samp("fare_amount").alias("fare_stddev"),
+        exact_stddev("fare_amount", MONEY_SCALE).alias("fare_stddev"),
     )
 
 

@@ -27,6 +27,15 @@ def _band(col: str, high: float = 0.5, medium: float = 0.1) -> str:
     )
 
 
+def _stddev(col: str, scale: int = 2) -> str:
+    x = f"TRY_CAST({col} AS DECIMAL(18,{scale}))"
+    spread = f"(COUNT({x}) * SUM({x} * {x}) - SUM({x}) * SUM({x}))"
+    return (
+        f"CASE WHEN COUNT({x}) > 1 THEN sqrt(CAST({spread} AS DOUBLE) "
+        f"/ CAST(COUNT({x}) * (COUNT({x}) - 1) AS DOUBLE)) END"
+    )
+
+
 _MEAN_MINUTES = (
     "(CAST(SUM(CAST(ROUND(trip_duration_minutes * 60) AS BIGINT)) AS DOUBLE) "
     "/ NULLIF(COUNT(trip_duration_minutes) * 60, 0))"
@@ -159,7 +168,7 @@ DAILY_AGGREGATIONS_SQL = _with(*_PROCESSED_CHAIN, DAILY_AGGREGATIONS_CTE) + (
 DAILY_WEATHER_IMPACT_SQL = _with(*_MART_CHAIN) + "SELECT * FROM daily_weather_impact"
 HOURLY_PATTERNS_SQL = _with(*_PROCESSED_CHAIN) + f"""
 SELECT pickup_hour, pickup_day_of_week, COUNT(*) AS trip_count,
-       {_mean('fare_amount')} AS avg_fare, stddev_samp(fare_amount) AS fare_stddev
+       {_mean('fare_amount')} AS avg_fare, {_stddev('fare_amount')} AS fare_stddev
 FROM trips_processed GROUP BY pickup_hour, pickup_day_of_week"""
 VENDOR_PERFORMANCE_SQL = _with(*_PROCESSED_CHAIN) + f"""
 SELECT VendorID, COUNT(*) AS total_trips, {_mean('trip_distance')} AS avg_distance,

@@ -49,6 +49,8 @@ def _close(a, b, rel=1e-9, abs_=1e-9):
     if isinstance(a, bool) or isinstance(b, bool):
         return a == b
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        if rel == 0.0:
+            return float(a) == float(b)
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
@@ -68,4 +70,4 @@ def assert_same_rows(df: DataFrame | Rows, expected: Rows, rel: float = 1e-9) ->
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     for ra, rb in zip(a, b):
         assert len(ra) == len(rb)
-        assert all(_close(x, y, rel) for x, y in zip(ra, rb)), f"{ra} != {rb}"
+        assert all(_close(x, y, rel, 0.0 if rel == 0.0 else 1e-9) for x, y in zip(ra, rb)), f"{ra} != {rb}"

@@ -35,6 +35,13 @@ CASES = [
     (queries.hourly_weather_impact, queries_sql.HOURLY_WEATHER_IMPACT_SQL),
     (queries.out_of_period_trips, queries_sql.OUT_OF_PERIOD_TRIPS_SQL),
     (queries.zone_weather_sensitivity, queries_sql.ZONE_WEATHER_SENSITIVITY_SQL),
+    (queries.trips_processed, queries_sql.TRIPS_PROCESSED_SQL),
+    (queries.daily_aggregations, queries_sql.DAILY_AGGREGATIONS_SQL),
+    (queries.hourly_patterns, queries_sql.HOURLY_PATTERNS_SQL),
+    (queries.vendor_performance, queries_sql.VENDOR_PERFORMANCE_SQL),
+    (queries.vw_daily_revenue, queries_sql.VW_DAILY_REVENUE_SQL),
+    (queries.vw_vendor_summary, queries_sql.VW_VENDOR_SUMMARY_SQL),
+    (queries.daily_weather_impact, queries_sql.DAILY_WEATHER_IMPACT_SQL),
     (queries.demand_by_band_hour, queries_sql.DEMAND_BY_BAND_HOUR_SQL),
 ]
 
@@ -44,3 +51,17 @@ CASES = [
 def test_query_matches_sql(spark, data_root, scale, query, sql):
     folder = os.path.join(data_root, scale)
     assert_same_rows(query(spark, folder), duckdb_rows(sql, folder))
+
+
+EXACT = [
+    (queries.daily_aggregations, queries_sql.DAILY_AGGREGATIONS_SQL),
+    (queries.hourly_patterns, queries_sql.HOURLY_PATTERNS_SQL),
+    (queries.vendor_performance, queries_sql.VENDOR_PERFORMANCE_SQL),
+    (queries.borough_summary, queries_sql.BOROUGH_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", EXACT, ids=[c[0].__name__ for c in EXACT])
+def test_aggregates_match_sql_bit_for_bit(spark, data_root, query, sql):
+    folder = os.path.join(data_root, "sf0.01")
+    assert_same_rows(query(spark, folder), duckdb_rows(sql, folder), rel=0.0)
