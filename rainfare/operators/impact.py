@@ -216,7 +216,7 @@ def trip_weather_impact_score(
 ) -> DataFrame:
     """Per processed trip: how far its charge falls short of a dry-weather trip.
 
-    The reference level is the mean total_amount of trips on 'LOW' days with
+    The dry-weather level is the mean total_amount of trips on 'LOW' days with
     the same pickup hour and weekday (at most 168 cells, so the lookup is
     bounded by construction and broadcast). ``weather_impact_score`` is
     1 - total_amount / that mean, mirroring the day-level impact score; NULL
