@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rainfare.functions import names_where
-from rainfare.operators.cleaning import distance_ok, fare_ok
+from rainfare.operators.cleaning import dedupe_trips, distance_ok, fare_ok
 from rainfare.operators.enrich import checked_lookup
 from rainfare.schemas import TRIP_SCHEMA
 
@@ -351,21 +351,35 @@ def weather_coverage(clean: DataFrame, dim: DataFrame, days: DataFrame) -> DataF
 def stage_row_counts(frames) -> DataFrame:
     """Rows at each stage: raw, distinct and clean trips, processed trips, zones and weather.
 
-    All counts form one plan, so the shuffle of the repeat removal is shared
-    by the distinct, clean and processed counts.
+    Raw, distinct and clean counts come from one grouping of the records
+    (each distinct record with its copy count and validity); the processed
+    count reads the enriched fact. All counts form one plan.
     """
+    groups = dedupe_trips(frames.trips).select("n_copies", (distance_ok() & fare_ok()).alias("kept"))
+    trip_counts = groups.agg(
+        F.coalesce(F.sum("n_copies"), F.lit(0)).cast("bigint").alias("raw_trips"),
+        F.count(F.lit(1)).alias("distinct_trips"),
+        F.count_if("kept").alias("clean_trips"),
+    )
+    trip_stages = trip_counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("n_rows"))
+                    for stage in ("raw_trips", "distinct_trips", "clean_trips")
+                ]
+            )
+        )
+    )
     counted = [
-        ("raw_trips", frames.trips),
-        ("distinct_trips", frames.trips.distinct()),
-        ("clean_trips", frames.clean_trips),
         ("processed_trips", frames.trips_processed),
         ("zones", frames.zones),
         ("weather_days", frames.weather_days),
         ("weather_dates", frames.weather_dim),
     ]
-    parts = [df.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("n_rows")) for stage, df in counted]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = trip_stages
+    for stage, df in counted:
+        out = out.unionByName(
+            df.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("n_rows"))
+        )
     return out
-

@@ -107,3 +107,30 @@ def test_aggregate_plans_prune_unused_lookups(spark, sf001):
     _, details = _plan(queries.borough_summary(spark, sf001))
     schemas = [line for line in details.splitlines() if line.startswith("ReadSchema")]
     assert "ReadSchema: struct<LocationID:int,Borough:string>" in schemas
+
+
+def test_job_from_csv_zones_and_json_weather_equals_parquet_inputs(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    zones = spark.read.parquet(os.path.join(sf001, "zones.parquet"))
+    zones_csv = os.path.join(scratch, "zones_csv")
+    zones.coalesce(1).write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(zones_csv)
+    docs = spark.read.parquet(os.path.join(sf001, "weather_docs.parquet"))
+    text = F.to_json(F.struct(*docs.columns), {"pretty": "true", "ignoreNullFields": "false"})
+    weather_json = os.path.join(scratch, "weather_json")
+    docs.select(F.col("doc_id").alias("doc"), text.alias("value")).write.partitionBy("doc").text(weather_json)
+
+    sources = TripSources(
+        spark,
+        os.path.join(sf001, "trips.parquet"),
+        zones_csv,
+        weather_json,
+        zones_format="csv",
+        weather_format="json",
+    )
+    from_text = TripWeatherJob(sources, os.path.join(scratch, "text"), "text_inputs")
+    from_parquet = _job(spark, sf001, os.path.join(scratch, "parquet"), "parquet_inputs")
+    assert from_text.run() == from_parquet.run()
+    assert _contents(spark, from_text) == _contents(spark, from_parquet)
