@@ -107,6 +107,7 @@ def hourly_fare_matrix(hourly: DataFrame) -> DataFrame:
     return wide.select("pickup_hour", *[F.col(str(d)).alias(f"d{d}") for d in days])
 
 
-def nonpositive_values(mart: DataFrame) -> DataFrame:
-    """Mart rows whose revenue is NULL or not above zero."""
-    return mart.where(F.col("total_revenue").isNull() | (F.col("total_revenue") <= 0))
+def nonpositive_values(mart: DataFrame, column: str = "total_revenue") -> DataFrame:
+    """Mart rows whose revenue (or another ``column``) is NULL or not above zero."""
+    c = F.col(column)
+    return mart.where(c.isNull() | (c <= 0))

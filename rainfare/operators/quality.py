@@ -264,29 +264,56 @@ def unexpected_values(df: DataFrame, accepted: Mapping[str, list] | None = None)
     return exploded.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def orphan_keys(
-    trips: DataFrame,
-    zones: DataFrame,
-    columns: Sequence[str] = ("PULocationID", "DOLocationID"),
+def check_relationship(
+    child: DataFrame,
+    columns: Sequence[str],
+    parent: DataFrame,
+    parent_key: str,
+    key_name: str = "key",
 ) -> DataFrame:
-    """Per location column and id absent from the zone lookup: the trips carrying it.
+    """Per child column and non-NULL key with no parent row: the child rows carrying it.
 
-    Ids are counted first (partial aggregation collapses busy zones), so the
-    anti join sees one row per distinct id, not one per trip.
+    Keys are counted first (partial aggregation collapses busy keys), so the
+    anti join sees one row per distinct key, not one per child row.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("location_id")) for c in columns])
+    key_type = parent.schema[parent_key].dataType
+    pairs = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast(key_type).alias(key_name))
+            for c in columns
+        ]
+    )
     used = (
-        trips.select(F.inline(pairs))
-        .where(F.col("location_id").isNotNull())
-        .groupBy("column_name", "location_id")
+        child.select(F.inline(pairs))
+        .where(F.col(key_name).isNotNull())
+        .groupBy("column_name", key_name)
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
     known = checked_lookup(
-        zones.select(F.col("LocationID").cast("bigint").alias("location_id")).distinct(),
-        "location_id",
-        "zones",
+        parent.select(F.col(parent_key).alias(key_name)).distinct(), key_name, "parent"
     )
-    return used.join(known, "location_id", "left_anti").select("column_name", "location_id", "n_rows")
+    return used.join(known, key_name, "left_anti").select("column_name", key_name, "n_rows")
+
+
+def orphan_keys(
+    trips: DataFrame,
+    zones: DataFrame,
+    columns: Sequence[str] = ("PULocationID", "DOLocationID"),
+) -> DataFrame:
+    """Per location column and zone id absent from the zone lookup: the trips carrying it."""
+    parent = zones.select(F.col("LocationID").cast("bigint").alias("LocationID"))
+    return check_relationship(trips, columns, parent, "LocationID", "location_id")
+
+
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is NULL (NaN is a value)."""
+    return df.where(F.col(column).isNull())
+
+
+def check_positive(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is NULL or not above zero."""
+    c = F.col(column)
+    return df.where(c.isNull() | (c <= 0))
 
 
 # Borough text taken as a placeholder rather than a name, after trimming and lower-casing.

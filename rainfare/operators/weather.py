@@ -62,3 +62,30 @@ def weather_dim(days: DataFrame) -> DataFrame:
         .agg(latest.alias("w"))
         .select("date", "w.temp_max", "w.temp_min", "w.precip", "w.doc_id")
     )
+
+
+def cast_weather(flat: DataFrame) -> DataFrame:
+    """Type already-flat weather rows: ISO ``date`` parsed, the three measures as double.
+
+    Malformed dates and values that are not numbers become NULL, never an
+    error; columns other than the four are dropped.
+    """
+    date = F.col("date")
+    parsed = date if flat.schema["date"].dataType.simpleString() == "date" else F.try_to_date(
+        date.cast("string"), ISO_DATE
+    )
+    return flat.select(
+        parsed.alias("date"),
+        *[F.col(c).try_cast("double").alias(c) for c in ("temp_max", "temp_min", "precip")],
+    )
+
+
+def prepare_weather(weather: DataFrame) -> DataFrame:
+    """Typed daily weather rows from either flat rows (with a ``date`` column) or raw responses.
+
+    Raw responses are flattened by position first; both shapes end with the
+    same typed columns: date, temp_max, temp_min, precip.
+    """
+    if "date" in weather.columns:
+        return cast_weather(weather)
+    return weather_days(weather).select("date", "temp_max", "temp_min", "precip")

@@ -103,3 +103,12 @@ def test_weather_coverage(spark):
 def test_schema_check_reads_golden_rows_clean(spark):
     assert quality.schema_check(golden_trips(spark)).where("n_bad > 0").count() == 0
     assert isinstance(quality.schema_check(golden_trips(spark)).schema["n_bad"].dataType, T.LongType)
+
+
+def test_generic_checks(spark):
+    df = spark.createDataFrame([(1, 5.0), (2, 0.0), (3, None), (None, -1.0)], "k int, v double")
+    assert sorted(r.k or 0 for r in quality.check_positive(df, "v").collect()) == [0, 2, 3]
+    assert [r.v for r in quality.check_not_null(df, "k").collect()] == [-1.0]
+    parent = spark.createDataFrame([(1,), (2,)], "id int")
+    missing = quality.check_relationship(df, ["k"], parent, "id").collect()
+    assert [(r.column_name, r.key, r.n_rows) for r in missing] == [("k", 3, 1)]

@@ -66,3 +66,23 @@ def test_trip_scores_cover_every_processed_trip(spark, data_root):
         F.avg("weather_impact_score")
     ).first()[0]
     assert abs(dry) < 1e-9
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from rainfare.operators import aggregates, cleaning, enrich, metrics, weather
+    from rainfare.sources import read_trips, read_weather_docs, read_zones
+
+    folder = os.path.join(data_root, "sf0.01")
+    trips = read_trips(spark, os.path.join(folder, "trips.parquet"))
+    zones = enrich.checked_zones(read_zones(spark, os.path.join(folder, "zones.parquet")))
+    docs = read_weather_docs(spark, os.path.join(folder, "weather_docs.parquet"), fmt="parquet")
+    dim = enrich.checked_weather(weather.weather_dim(weather.weather_days(docs)))
+    results = []
+    for layout in (trips.coalesce(1), trips.repartition(7), trips.repartition(13, "PULocationID")):
+        fact = enrich.enrich_trips(metrics.trip_metrics(cleaning.clean_trips(layout)), zones, dim)
+        rows = [
+            sorted(map(tuple, agg.collect()), key=str)
+            for agg in aggregates.aggregate_trips(fact).values()
+        ]
+        results.append(rows)
+    assert results[0] == results[1] == results[2]

@@ -83,3 +83,17 @@ def test_borough_kept_exactly_as_stored(spark):
     boroughs = {r.pickup_borough for r in out.collect()}
     assert {"Eastmere ", "N/A", None} == boroughs
     assert out.where(F.col("pickup_borough") == "Eastmere").count() == 0
+
+
+def test_prepare_weather_accepts_flat_or_raw(spark):
+    raw = docs_df(spark, [doc(1, TS(2024, 2, 1), ["2024-01-01", "bad"], [1.0, 2.0], [0.0, 0.0], [0.1, None])])
+    from_raw = weather.prepare_weather(raw)
+    flat = spark.createDataFrame(
+        [("2024-01-01", "1", 0, "0.1", "x"), ("bad", "2.0", 0, None, "y")],
+        "date string, temp_max string, temp_min int, precip string, extra string",
+    )
+    from_flat = weather.prepare_weather(flat)
+    assert from_flat.columns == from_raw.columns == ["date", "temp_max", "temp_min", "precip"]
+    key = lambda r: str(tuple(r))
+    assert sorted(from_flat.collect(), key=key) == sorted(from_raw.collect(), key=key)
+    assert [f.dataType.simpleString() for f in from_flat.schema.fields] == ["date", "double", "double", "double"]
