@@ -389,9 +389,7 @@ def snapshot_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each source's column and row count as read, weather flattened."""
     f = frames(spark, source_dir)
-    flat = weather_ops.weather_days(f.sources.weather_docs, parse_dates=False).select(
-        "date", "temp_max", "temp_min", "precip"
-    )
+    flat = flatten_weather(spark, source_dir)
     return extracted_counts({"trips": f.trips, "zones": f.zones, "weather": flat})
 
 
