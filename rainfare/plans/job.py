@@ -17,8 +17,6 @@ ends with the same objects and rows as one clean run.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +28,7 @@ from rainfare.operators import weather as weather_ops
 from rainfare.operators.cleaning import quarantine_invalid_trips
 from rainfare.plans import sinks
 from rainfare.plans.frames import TripFrames
+from rainfare.plans.parallel import concurrently
 from rainfare.schemas import PROCESSED_COLUMNS
 from rainfare.sources.folder import TripSources
 
@@ -39,20 +38,6 @@ MART_TABLE = "daily_weather_impact"
 PUBLISHED = ["trips_processed", *AGGREGATE_TABLES, *VIEWS, MART_TABLE]
 
 
-def concurrently(*steps: Callable[[], object]) -> list:
-    """Run independent steps as concurrent Spark jobs and return their results.
-
-    Spark schedules jobs submitted from several threads side by side, so a
-    stage that leaves cores idle (a small write, a single-file scan) overlaps
-    with the others instead of running after them.
-    """
-    if len(steps) == 1:
-        return [steps[0]()]
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
-        return [f.result() for f in futures]
-
-
 @dataclass
 class TripWeatherJob:
     """One configured run of the batch job over a set of sources."""
