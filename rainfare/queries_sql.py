@@ -326,3 +326,178 @@ per_hour AS (
 SELECT p.pickup_hour, p.band AS precipitation_severity, d.n_days, p.trips, p.revenue,
        CAST(p.trips AS DOUBLE) / d.n_days AS trips_per_day, p.revenue / d.n_days AS revenue_per_day
 FROM per_hour p JOIN days d ON p.band = d.band"""
+
+_VALID_DISTANCE = "COALESCE(trip_distance > 0 AND NOT isnan(trip_distance), false)"
+_VALID_FARE = "COALESCE(fare_amount > 0 AND NOT isnan(fare_amount), false)"
+_ALL_TRIP_COLUMNS = [c.strip() for c in _TRIP_COLUMNS.split(",")]
+
+READ_TRIPS_SQL = f"SELECT {_TRIP_COLUMNS} FROM trips"
+
+SOURCE_COUNTS_CTE = """
+source_counts AS (
+  SELECT 'trips' AS source, 19 AS n_columns, (SELECT COUNT(*) FROM trips) AS n_rows
+  UNION ALL SELECT 'zones', 4, (SELECT COUNT(*) FROM zones)
+  UNION ALL SELECT 'weather', 4, (SELECT COUNT(*) FROM weather_days)
+)"""
+EXTRACT_SOURCES_SQL = _with(WEATHER_DAYS_CTE, SOURCE_COUNTS_CTE) + "SELECT * FROM source_counts"
+SNAPSHOT_RAW_SOURCES_SQL = _with(WEATHER_DAYS_CTE, SOURCE_COUNTS_CTE) + (
+    "SELECT source, n_rows FROM source_counts"
+)
+
+CLEANING_SUMMARY_SQL = f"""
+WITH distinct_trips AS (SELECT DISTINCT {_TRIP_COLUMNS} FROM trips),
+counts AS (
+  SELECT (SELECT COUNT(*) FROM trips) AS raw_rows,
+         (SELECT COUNT(*) FROM distinct_trips) AS distinct_rows,
+         (SELECT COUNT(*) FROM distinct_trips WHERE {_VALID_DISTANCE} AND {_VALID_FARE}) AS clean_rows
+)
+SELECT raw_rows, raw_rows - distinct_rows AS duplicate_rows, distinct_rows - clean_rows AS invalid_rows,
+       clean_rows, CAST(clean_rows AS DOUBLE) / NULLIF(distinct_rows, 0) AS valid_share
+FROM counts"""
+
+STAGE_ROW_COUNTS_SQL = _with(*_PROCESSED_CHAIN) + f"""
+, distinct_trips AS (SELECT DISTINCT {_TRIP_COLUMNS} FROM trips)
+SELECT 'raw_trips' AS stage, (SELECT COUNT(*) FROM trips) AS n_rows
+UNION ALL SELECT 'distinct_trips', (SELECT COUNT(*) FROM distinct_trips)
+UNION ALL SELECT 'clean_trips', (SELECT COUNT(*) FROM clean_trips)
+UNION ALL SELECT 'processed_trips', (SELECT COUNT(*) FROM trips_processed)
+UNION ALL SELECT 'zones', (SELECT COUNT(*) FROM zones)
+UNION ALL SELECT 'weather_days', (SELECT COUNT(*) FROM weather_days)
+UNION ALL SELECT 'weather_dates', (SELECT COUNT(*) FROM weather_dim)"""
+
+TRIP_NULL_RATES_SQL = "WITH total AS (SELECT COUNT(*) AS n FROM trips)\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, null_count, CAST(null_count AS DOUBLE) / NULLIF(n, 0) AS null_rate, "
+    f"CAST(null_count AS DOUBLE) / NULLIF(n, 0) < 0.01 AS within_limit "
+    f"FROM (SELECT COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count FROM trips), total"
+    for c in _ALL_TRIP_COLUMNS
+)
+
+_RULES = {
+    "positive_distance": _VALID_DISTANCE,
+    "positive_fare": _VALID_FARE,
+    "positive_duration": "COALESCE(tpep_dropoff_datetime > tpep_pickup_datetime, false)",
+    "nonnegative_total": "COALESCE(total_amount >= 0 AND NOT isnan(total_amount), false)",
+}
+TRIP_RULE_CHECKS_SQL = (
+    f"WITH d AS (SELECT DISTINCT {_TRIP_COLUMNS} FROM trips), n AS (SELECT COUNT(*) AS n FROM d)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{rule}' AS rule, n AS n_checked, n_violations, "
+        f"1 - CAST(n_violations AS DOUBLE) / NULLIF(n, 0) AS valid_share "
+        f"FROM (SELECT COUNT(*) FILTER (WHERE NOT {cond}) AS n_violations FROM d), n"
+        for rule, cond in _RULES.items()
+    )
+)
+
+_REQUIRED = [
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "PULocationID",
+    "trip_distance",
+    "fare_amount",
+    "total_amount",
+]
+TRIPS_MISSING_REQUIRED_SQL = f"""
+SELECT {_TRIP_COLUMNS},
+       list_filter([{", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in _REQUIRED)}], lambda x: x IS NOT NULL) AS missing
+FROM trips WHERE {" OR ".join(f"{c} IS NULL" for c in _REQUIRED)}"""
+
+
+def _code_text(col: str) -> str:
+    return (
+        f"CASE WHEN NOT isnan({col}) AND {col} = floor({col}) AND abs({col}) < 9.0e18 "
+        f"THEN CAST(CAST({col} AS BIGINT) AS VARCHAR) ELSE CAST({col} AS VARCHAR) END"
+    )
+
+
+UNEXPECTED_CODE_VALUES_SQL = """
+SELECT 'VendorID' AS column_name, CAST(VendorID AS VARCHAR) AS value, COUNT(*) AS n_rows
+FROM trips WHERE VendorID IS NOT NULL AND VendorID NOT IN (1, 2) GROUP BY 2
+UNION ALL
+SELECT 'RatecodeID', """ + _code_text("RatecodeID") + """, COUNT(*)
+FROM trips WHERE RatecodeID IS NOT NULL AND RatecodeID NOT IN (1, 2, 3, 4, 5, 6) GROUP BY 2
+UNION ALL
+SELECT 'payment_type', CAST(payment_type AS VARCHAR), COUNT(*)
+FROM trips WHERE payment_type IS NOT NULL AND payment_type NOT IN (0, 1, 2, 3, 4, 5, 6) GROUP BY 2
+UNION ALL
+SELECT 'store_and_fwd_flag', store_and_fwd_flag, COUNT(*)
+FROM trips WHERE store_and_fwd_flag IS NOT NULL AND store_and_fwd_flag NOT IN ('Y', 'N') GROUP BY 2"""
+
+ORPHAN_LOCATION_IDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS location_id, COUNT(*) AS n_rows FROM trips "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT LocationID FROM zones WHERE LocationID IS NOT NULL) "
+    f"GROUP BY {c}"
+    for c in ("PULocationID", "DOLocationID")
+)
+
+ZONE_KEY_CHECK_SQL = """
+WITH per_id AS (
+  SELECT LocationID, COUNT(*) AS n_rows,
+         bool_or(Borough IS NULL OR trim(Borough) = '') AS missing,
+         bool_or(COALESCE(Borough <> trim(Borough), false)) AS padded,
+         bool_or(COALESCE(lower(trim(Borough)) IN ('n/a', 'unknown'), false)) AS placeholder
+  FROM zones GROUP BY LocationID
+)
+SELECT LocationID, 'repeated_id' AS issue, n_rows FROM per_id WHERE n_rows > 1
+UNION ALL SELECT LocationID, 'missing_borough', n_rows FROM per_id WHERE missing
+UNION ALL SELECT LocationID, 'padded_borough', n_rows FROM per_id WHERE padded
+UNION ALL SELECT LocationID, 'placeholder_borough', n_rows FROM per_id WHERE placeholder"""
+
+WEATHER_COVERAGE_CHECK_SQL = _with(WEATHER_DAYS_CTE, WEATHER_DIM_CTE, CLEAN_TRIPS_CTE) + """
+, trip_days AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS n_trips
+  FROM clean_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
+),
+responses AS (SELECT date, COUNT(*) AS n FROM weather_days WHERE date IS NOT NULL GROUP BY date)
+SELECT t.pickup_date, t.n_trips, w.date IS NOT NULL AS has_weather,
+       COALESCE(w.precip IS NOT NULL, false) AS has_precip, COALESCE(r.n, 0) AS n_responses
+FROM trip_days t
+LEFT JOIN weather_dim w ON t.pickup_date = w.date
+LEFT JOIN responses r ON t.pickup_date = r.date"""
+
+QUARANTINE_INVALID_TRIPS_SQL = f"""
+SELECT * EXCLUDE (d_ok, f_ok),
+       CASE WHEN NOT d_ok AND NOT f_ok THEN 'bad_distance_and_fare'
+            WHEN NOT d_ok THEN 'bad_distance' ELSE 'bad_fare' END AS reason
+FROM (SELECT DISTINCT {_TRIP_COLUMNS}, {_VALID_DISTANCE} AS d_ok, {_VALID_FARE} AS f_ok FROM trips) d
+WHERE NOT (d_ok AND f_ok)"""
+
+_PUBLISHED_COUNTS_CTE = """
+published_counts AS (
+  SELECT (SELECT COUNT(*) FROM trips_processed) AS n_fact,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT pickup_date, pickup_borough FROM trips_processed)) AS n_daily,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT pickup_hour, pickup_day_of_week FROM trips_processed)) AS n_hourly,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT VendorID FROM trips_processed)) AS n_vendor
+)"""
+PUBLISH_AGGREGATES_SQL = _with(*_PROCESSED_CHAIN, _PUBLISHED_COUNTS_CTE) + """
+SELECT 'daily_aggregations' AS table_name, n_daily AS n_rows FROM published_counts
+UNION ALL SELECT 'hourly_patterns', n_hourly FROM published_counts
+UNION ALL SELECT 'vendor_performance', n_vendor FROM published_counts"""
+TRIP_WEATHER_ETL_SQL = _with(*_PROCESSED_CHAIN, _PUBLISHED_COUNTS_CTE) + """
+SELECT 'trips_processed' AS table_name, n_fact AS n_rows FROM published_counts
+UNION ALL SELECT 'daily_aggregations', n_daily FROM published_counts
+UNION ALL SELECT 'hourly_patterns', n_hourly FROM published_counts
+UNION ALL SELECT 'vendor_performance', n_vendor FROM published_counts
+UNION ALL SELECT 'vw_daily_revenue', n_daily FROM published_counts
+UNION ALL SELECT 'vw_vendor_summary', n_vendor FROM published_counts
+UNION ALL SELECT 'daily_weather_impact', n_daily FROM published_counts"""
+LIST_PUBLISHED_TABLES_SQL = """
+SELECT * FROM (VALUES ('trips_processed', 'table'), ('daily_aggregations', 'table'),
+  ('hourly_patterns', 'table'), ('vendor_performance', 'table'), ('daily_weather_impact', 'table'),
+  ('vw_daily_revenue', 'view'), ('vw_vendor_summary', 'view')) AS t(name, kind)"""
+EXPORT_PUBLISHED_TABLE_SQL = DAILY_WEATHER_IMPACT_SQL
+
+TRIP_WEATHER_IMPACT_SCORE_SQL = _with(*_PROCESSED_CHAIN) + f"""
+, banded AS (
+  SELECT *, CASE WHEN precip IS NOT NULL THEN {_band('precip')} END AS precipitation_severity
+  FROM trips_processed
+),
+dry AS (
+  SELECT pickup_hour, pickup_day_of_week, {_mean('total_amount')} AS dry_mean_total
+  FROM banded WHERE precipitation_severity = 'LOW' GROUP BY pickup_hour, pickup_day_of_week
+)
+SELECT b.tpep_pickup_datetime, b.tpep_dropoff_datetime, b.VendorID, b.PULocationID, b.pickup_borough,
+       b.pickup_date, b.pickup_hour, b.pickup_day_of_week, b.total_amount, b.precip,
+       b.precipitation_severity, d.dry_mean_total,
+       1 - b.total_amount / NULLIF(d.dry_mean_total, 0) AS weather_impact_score
+FROM banded b
+LEFT JOIN dry d ON b.pickup_hour = d.pickup_hour AND b.pickup_day_of_week = d.pickup_day_of_week"""

@@ -43,6 +43,24 @@ CASES = [
     (queries.vw_vendor_summary, queries_sql.VW_VENDOR_SUMMARY_SQL),
     (queries.daily_weather_impact, queries_sql.DAILY_WEATHER_IMPACT_SQL),
     (queries.demand_by_band_hour, queries_sql.DEMAND_BY_BAND_HOUR_SQL),
+    (queries.read_trips, queries_sql.READ_TRIPS_SQL),
+    (queries.extract_sources, queries_sql.EXTRACT_SOURCES_SQL),
+    (queries.snapshot_raw_sources, queries_sql.SNAPSHOT_RAW_SOURCES_SQL),
+    (queries.cleaning_summary, queries_sql.CLEANING_SUMMARY_SQL),
+    (queries.stage_row_counts, queries_sql.STAGE_ROW_COUNTS_SQL),
+    (queries.trip_null_rates, queries_sql.TRIP_NULL_RATES_SQL),
+    (queries.trip_rule_checks, queries_sql.TRIP_RULE_CHECKS_SQL),
+    (queries.trips_missing_required, queries_sql.TRIPS_MISSING_REQUIRED_SQL),
+    (queries.unexpected_code_values, queries_sql.UNEXPECTED_CODE_VALUES_SQL),
+    (queries.orphan_location_ids, queries_sql.ORPHAN_LOCATION_IDS_SQL),
+    (queries.zone_key_check, queries_sql.ZONE_KEY_CHECK_SQL),
+    (queries.weather_coverage_check, queries_sql.WEATHER_COVERAGE_CHECK_SQL),
+    (queries.quarantine_invalid_trips, queries_sql.QUARANTINE_INVALID_TRIPS_SQL),
+    (queries.publish_aggregates, queries_sql.PUBLISH_AGGREGATES_SQL),
+    (queries.trip_weather_etl, queries_sql.TRIP_WEATHER_ETL_SQL),
+    (queries.list_published_tables, queries_sql.LIST_PUBLISHED_TABLES_SQL),
+    (queries.export_published_table, queries_sql.EXPORT_PUBLISHED_TABLE_SQL),
+    (queries.trip_weather_impact_score, queries_sql.TRIP_WEATHER_IMPACT_SCORE_SQL),
 ]
 
 
