@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rainfare.functions import names_where
+from rainfare.functions import exact_mean, exact_stddev, mean_minutes, names_where
 from rainfare.operators.cleaning import dedupe_trips, distance_ok, fare_ok
 from rainfare.operators.enrich import checked_lookup
 from rainfare.schemas import TRIP_SCHEMA
@@ -76,21 +76,36 @@ def null_rates(df: DataFrame, limit: float = NULL_RATE_LIMIT) -> DataFrame:
     )
 
 
+# Decimal places of each outlier measure; durations are measured in whole seconds.
+MEASURE_SCALES = {"trip_distance": 2, "fare_amount": 2, "total_amount": 2}
+SECONDS_MEASURES = {"trip_duration_minutes"}
+
+
+def _mean_and_stddev(column: str) -> tuple[Column, Column]:
+    """Exact mean and sample deviation of a measure, from decimal sums."""
+    if column in SECONDS_MEASURES:
+        m = F.col(column)
+        seconds = F.when(~F.isnan(m), F.round(m * 60).cast("bigint"))
+        return mean_minutes(column), exact_stddev(seconds, 0) / 60
+    scale = MEASURE_SCALES.get(column, 4)
+    return exact_mean(column, scale), exact_stddev(column, scale)
+
+
 def measure_bounds(
     fact: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS, k: float = OUTLIER_K
 ) -> dict[str, tuple]:
     """Mean, sample stddev and the k-sigma bounds of each column, from one aggregation job.
 
-    Only these few numbers reach the driver; they become literals of the
-    counting pass, so the fact is read twice in all, never once per bound.
+    Means and deviations come from exact decimal sums, so the bounds do not
+    depend on how the rows are partitioned. Only these few numbers reach the
+    driver; they become literals of the counting pass, so the fact is read
+    twice in all, never once per bound.
     """
-    row = fact.agg(
-        *[
-            agg
-            for c in columns
-            for agg in (F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__stddev"))
-        ]
-    ).first()
+    stats = []
+    for c in columns:
+        mean, sd = _mean_and_stddev(c)
+        stats += [mean.alias(f"{c}__mean"), sd.alias(f"{c}__stddev")]
+    row = fact.agg(*stats).first()
     bounds = {}
     for c in columns:
         mean, sd = row[f"{c}__mean"], row[f"{c}__stddev"]

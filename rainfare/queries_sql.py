@@ -501,3 +501,41 @@ SELECT b.tpep_pickup_datetime, b.tpep_dropoff_datetime, b.VendorID, b.PULocation
        1 - b.total_amount / NULLIF(d.dry_mean_total, 0) AS weather_impact_score
 FROM banded b
 LEFT JOIN dry d ON b.pickup_hour = d.pickup_hour AND b.pickup_day_of_week = d.pickup_day_of_week"""
+
+
+def _outlier_stats(col: str) -> tuple[str, str]:
+    if col == "trip_duration_minutes":
+        secs = "CAST(ROUND(trip_duration_minutes * 60) AS BIGINT)"
+        return _MEAN_MINUTES, f"({_stddev(secs, 0)}) / 60"
+    return _mean(col), _stddev(col)
+
+
+_OUTLIER_COLUMNS = ["trip_distance", "fare_amount", "total_amount", "trip_duration_minutes"]
+OUTLIER_BOUNDS_CTE = "\nbounds AS (\n  SELECT " + ",\n         ".join(
+    f"{m} AS {c}__mean, {sd} AS {c}__stddev"
+    for c in _OUTLIER_COLUMNS
+    for m, sd in [_outlier_stats(c)]
+) + "\n  FROM trips_processed\n)"
+
+
+def _outside_sql(col: str) -> str:
+    lower = f"({col}__mean - 3.0 * {col}__stddev)"
+    upper = f"({col}__mean + 3.0 * {col}__stddev)"
+    return f"COALESCE({col} < {lower} OR {col} > {upper}, false)"
+
+
+TRIP_OUTLIER_SUMMARY_SQL = _with(*_PROCESSED_CHAIN, OUTLIER_BOUNDS_CTE) + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c}__mean AS mean, {c}__stddev AS stddev, "
+    f"{c}__mean - 3.0 * {c}__stddev AS lower, {c}__mean + 3.0 * {c}__stddev AS upper, "
+    f"(SELECT COUNT(*) FROM trips_processed, bounds WHERE {_outside_sql(c)}) AS n_outliers FROM bounds"
+    for c in _OUTLIER_COLUMNS
+)
+OUTLIER_TRIPS_SQL = _with(*_PROCESSED_CHAIN, OUTLIER_BOUNDS_CTE) + f"""
+, flagged AS (
+  SELECT tpep_pickup_datetime, tpep_dropoff_datetime, VendorID, PULocationID,
+         trip_distance, fare_amount, total_amount, trip_duration_minutes,
+         list_filter([{", ".join(f"CASE WHEN {_outside_sql(c)} THEN '{c}' END" for c in _OUTLIER_COLUMNS)}],
+                     lambda x: x IS NOT NULL) AS outlier_columns
+  FROM trips_processed, bounds
+)
+SELECT * FROM flagged WHERE len(outlier_columns) > 0"""

@@ -61,6 +61,8 @@ CASES = [
     (queries.list_published_tables, queries_sql.LIST_PUBLISHED_TABLES_SQL),
     (queries.export_published_table, queries_sql.EXPORT_PUBLISHED_TABLE_SQL),
     (queries.trip_weather_impact_score, queries_sql.TRIP_WEATHER_IMPACT_SCORE_SQL),
+    (queries.trip_outlier_summary, queries_sql.TRIP_OUTLIER_SUMMARY_SQL),
+    (queries.outlier_trips, queries_sql.OUTLIER_TRIPS_SQL),
 ]
 
 
