@@ -124,24 +124,35 @@ def borough_sensitivity(mart: DataFrame) -> DataFrame:
 def revenue_precip_trend(days: DataFrame) -> DataFrame:
     """One row: n, Pearson correlation, least-squares slope and intercept, and r2.
 
-    Each statistic is NULL when undefined (fewer than two days or no spread),
-    never NaN or an error.
+    The centred sums n*sum(xy) - sum(x)*sum(y), and the same for x and y, are
+    computed exactly from decimal sums, so a constant series gives exactly
+    zero spread and the results do not depend on partitioning. Each statistic
+    is NULL when undefined (fewer than two days, or no spread in x; for the
+    correlation and r2 also in y), never NaN or an error.
     """
-    x, y = F.col("precip"), F.col("day_revenue")
-    stats = scored_days(days).agg(
+    scored = scored_days(days)
+    x = F.col("precip").try_cast("decimal(18,4)")
+    y = F.col("day_revenue").try_cast(f"decimal(18,{MONEY_SCALE})")
+    both = scored.where(x.isNotNull() & y.isNotNull())
+    sums = both.agg(
         F.count(F.lit(1)).alias("n"),
-        F.covar_samp(x, y).alias("cov"),
-        F.var_samp(x).alias("var_x"),
-        F.var_samp(y).alias("var_y"),
-        F.avg(x).alias("mean_x"),
-        F.avg(y).alias("mean_y"),
+        F.sum(x).alias("sx"),
+        F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"),
+        F.sum(y * y).alias("syy"),
+        F.sum(x * y).alias("sxy"),
+        exact_mean(x, 4).alias("mean_x"),
+        exact_mean(y, MONEY_SCALE).alias("mean_y"),
     )
-    slope = F.try_divide(F.col("cov"), F.when(F.col("var_x") > 0, F.col("var_x")))
+    n = F.col("n")
+    spread_x = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
+    spread_y = (n * F.col("syy") - F.col("sy") * F.col("sy")).cast("double")
+    co_spread = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
+    slope = F.try_divide(co_spread, F.when(spread_x > 0, spread_x))
     corr = F.try_divide(
-        F.col("cov"),
-        F.when((F.col("var_x") > 0) & (F.col("var_y") > 0), F.sqrt(F.col("var_x") * F.col("var_y"))),
+        co_spread, F.when((spread_x > 0) & (spread_y > 0), F.sqrt(spread_x * spread_y))
     )
-    return stats.select(
+    return sums.select(
         "n",
         corr.alias("correlation"),
         slope.alias("slope"),

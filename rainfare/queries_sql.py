@@ -539,3 +539,27 @@ OUTLIER_TRIPS_SQL = _with(*_PROCESSED_CHAIN, OUTLIER_BOUNDS_CTE) + f"""
   FROM trips_processed, bounds
 )
 SELECT * FROM flagged WHERE len(outlier_columns) > 0"""
+
+_TX = "TRY_CAST(precip AS DECIMAL(18,4))"
+_TY = "TRY_CAST(day_revenue AS DECIMAL(18,2))"
+REVENUE_PRECIP_TREND_SQL = _with(*_DAYS_CHAIN) + f"""
+, sums AS (
+  SELECT COUNT(*) AS n, SUM({_TX}) AS sx, SUM({_TY}) AS sy, SUM({_TX} * {_TX}) AS sxx,
+         SUM({_TY} * {_TY}) AS syy, SUM({_TX} * {_TY}) AS sxy,
+         {_mean(_TX, 4)} AS mean_x, {_mean(_TY)} AS mean_y
+  FROM scored_days WHERE {_TX} IS NOT NULL AND {_TY} IS NOT NULL
+),
+spreads AS (
+  SELECT n, mean_x, mean_y,
+         CAST(n * sxx - sx * sx AS DOUBLE) AS spread_x,
+         CAST(n * syy - sy * sy AS DOUBLE) AS spread_y,
+         CAST(n * sxy - sx * sy AS DOUBLE) AS co_spread
+  FROM sums
+),
+fitted AS (
+  SELECT *, co_spread / CASE WHEN spread_x > 0 THEN spread_x END AS slope,
+         co_spread / CASE WHEN spread_x > 0 AND spread_y > 0 THEN sqrt(spread_x * spread_y) END AS correlation
+  FROM spreads
+)
+SELECT n, correlation, slope, mean_y - slope * mean_x AS intercept, correlation * correlation AS r2
+FROM fitted"""

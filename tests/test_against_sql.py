@@ -63,6 +63,7 @@ CASES = [
     (queries.trip_weather_impact_score, queries_sql.TRIP_WEATHER_IMPACT_SCORE_SQL),
     (queries.trip_outlier_summary, queries_sql.TRIP_OUTLIER_SUMMARY_SQL),
     (queries.outlier_trips, queries_sql.OUTLIER_TRIPS_SQL),
+    (queries.revenue_precip_trend, queries_sql.REVENUE_PRECIP_TREND_SQL),
 ]
 
 
