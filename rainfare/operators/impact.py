@@ -317,3 +317,37 @@ def demand_by_band_hour(
         F.try_divide(F.col("trips").cast("double"), F.col("n_days")).alias("trips_per_day"),
         F.try_divide(F.col("revenue"), F.col("n_days")).alias("revenue_per_day"),
     )
+
+
+def vendor_weather_share(
+    fact: DataFrame, high: float = HIGH_PRECIP, medium: float = MEDIUM_PRECIP
+) -> DataFrame:
+    """Per vendor: revenue on LOW and on HIGH days, its share of each, and the shift.
+
+    Trips on days of unknown precipitation are left out. ``share_low`` and
+    ``share_high`` divide by all vendors' revenue in the band (scalar
+    subqueries over the small per-vendor table); ``share_shift`` is
+    share_high - share_low, positive for a vendor that gains share in heavy
+    weather. Shares are NULL when the band's total is 0 or missing.
+    """
+    known = fact.where(F.col("precip").isNotNull())
+    band = severity_band("precip", high, medium)
+    per_vendor = known.groupBy("VendorID").agg(
+        exact_sum(F.when(band == "LOW", F.col("total_amount")), MONEY_SCALE, as_double=False).alias("low"),
+        exact_sum(F.when(band == "HIGH", F.col("total_amount")), MONEY_SCALE, as_double=False).alias("high"),
+    )
+    totals = per_vendor.agg(F.sum("low").alias("tl"), F.sum("high").alias("th"))
+    total_low = totals.select(F.col("tl").cast("double")).scalar()
+    total_high = totals.select(F.col("th").cast("double")).scalar()
+    low = F.coalesce(F.col("low"), F.lit(0)).cast("double")
+    high_rev = F.coalesce(F.col("high"), F.lit(0)).cast("double")
+    share_low = F.try_divide(low, F.nullif(total_low, F.lit(0.0)))
+    share_high = F.try_divide(high_rev, F.nullif(total_high, F.lit(0.0)))
+    return per_vendor.select(
+        "VendorID",
+        low.alias("low_revenue"),
+        high_rev.alias("high_revenue"),
+        share_low.alias("share_low"),
+        share_high.alias("share_high"),
+        (share_high - share_low).alias("share_shift"),
+    )

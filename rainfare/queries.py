@@ -210,6 +210,11 @@ def demand_by_band_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return impact.demand_by_band_hour(frames(spark, source_dir).trips_processed)
 
 
+def vendor_weather_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vendor's share of revenue on dry against heavy-precipitation days."""
+    return impact.vendor_weather_share(frames(spark, source_dir).trips_processed)
+
+
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """March daily borough revenue forecast from January and February."""
     return forecasting.revenue_forecast(frames(spark, source_dir).daily_aggregations())

@@ -563,3 +563,20 @@ fitted AS (
 )
 SELECT n, correlation, slope, mean_y - slope * mean_x AS intercept, correlation * correlation AS r2
 FROM fitted"""
+
+VENDOR_WEATHER_SHARE_SQL = _with(*_PROCESSED_CHAIN) + f"""
+, per_vendor AS (
+  SELECT VendorID,
+         SUM(TRY_CAST(CASE WHEN {_band('precip')} = 'LOW' THEN total_amount END AS DECIMAL(18,2))) AS low,
+         SUM(TRY_CAST(CASE WHEN {_band('precip')} = 'HIGH' THEN total_amount END AS DECIMAL(18,2))) AS high
+  FROM trips_processed WHERE precip IS NOT NULL GROUP BY VendorID
+),
+totals AS (SELECT CAST(SUM(low) AS DOUBLE) AS tl, CAST(SUM(high) AS DOUBLE) AS th FROM per_vendor),
+shares AS (
+  SELECT VendorID, CAST(COALESCE(low, 0) AS DOUBLE) AS low_revenue,
+         CAST(COALESCE(high, 0) AS DOUBLE) AS high_revenue,
+         CAST(COALESCE(low, 0) AS DOUBLE) / NULLIF(tl, 0.0) AS share_low,
+         CAST(COALESCE(high, 0) AS DOUBLE) / NULLIF(th, 0.0) AS share_high
+  FROM per_vendor, totals
+)
+SELECT *, share_high - share_low AS share_shift FROM shares"""

@@ -64,6 +64,7 @@ CASES = [
     (queries.trip_outlier_summary, queries_sql.TRIP_OUTLIER_SUMMARY_SQL),
     (queries.outlier_trips, queries_sql.OUTLIER_TRIPS_SQL),
     (queries.revenue_precip_trend, queries_sql.REVENUE_PRECIP_TREND_SQL),
+    (queries.vendor_weather_share, queries_sql.VENDOR_WEATHER_SHARE_SQL),
 ]
 
 
