@@ -134,3 +134,23 @@ def test_job_from_csv_zones_and_json_weather_equals_parquet_inputs(spark, sf001,
     from_parquet = _job(spark, sf001, os.path.join(scratch, "parquet"), "parquet_inputs")
     assert from_text.run() == from_parquet.run()
     assert _contents(spark, from_text) == _contents(spark, from_parquet)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.borough_summary,
+        queries.zone_daily_revenue,
+        queries.revenue_drilldown,
+        queries.fare_quantiles_by_borough,
+        queries.dedupe_trips,
+    ],
+)
+def test_aggregations_combine_before_the_shuffle(spark, sf001, query):
+    tree, _ = _plan(query(spark, sf001))
+    lines = tree.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line and "Broadcast" not in line]
+    assert exchanges
+    for i in exchanges:
+        below = "\n".join(lines[i + 1 : i + 3])
+        assert "HashAggregate" in below or "ObjectHashAggregate" in below or "SortAggregate" in below
