@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from rainfare.operators import aggregates, cleaning, enrich, marts, metrics, weather
+from rainfare.plans.parallel import concurrently
 from rainfare.sources.folder import TripSources
 
 
@@ -14,7 +15,8 @@ class TripFrames:
     """Lazily built stages of the trip job over one set of sources.
 
     Each stage is a DataFrame built from the previous one; nothing runs until
-    an action, except the small size and key checks of the lookup joins.
+    an action, except the small size and key checks of the lookup joins, which
+    run side by side when the fact is first built.
     """
 
     def __init__(self, sources: TripSources, max_broadcast_rows: int = enrich.MAX_BROADCAST_ROWS):
@@ -60,7 +62,10 @@ class TripFrames:
 
     @cached_property
     def trips_processed(self) -> DataFrame:
-        return enrich.enrich_trips(self.trip_metrics, self.zone_table, self.weather_table)
+        zone_table, weather_table = concurrently(
+            lambda: self.zone_table, lambda: self.weather_table
+        )
+        return enrich.enrich_trips(self.trip_metrics, zone_table, weather_table)
 
     def daily_aggregations(self, fact: DataFrame | None = None) -> DataFrame:
         return aggregates.daily_aggregations(self.trips_processed if fact is None else fact)
