@@ -97,3 +97,13 @@ def test_prepare_weather_accepts_flat_or_raw(spark):
     key = lambda r: str(tuple(r))
     assert sorted(from_flat.collect(), key=key) == sorted(from_raw.collect(), key=key)
     assert [f.dataType.simpleString() for f in from_flat.schema.fields] == ["date", "double", "double", "double"]
+
+
+def test_raw_date_text_is_kept_when_not_parsing(spark):
+    docs = docs_df(spark, [doc(1, TS(2024, 4, 1), ["2024-03-14", "15/03/2024"], [1.0, 2.0], [0.0, 0.0], [0.0, 0.3])])
+    raw = [r.date for r in weather.weather_days(docs, parse_dates=False).orderBy("pos").collect()]
+    parsed = [r.date for r in weather.weather_days(docs).orderBy("pos").collect()]
+    assert raw == ["2024-03-14", "15/03/2024"]
+    assert parsed == [D(2024, 3, 14), None]
+    typed = weather.cast_weather(weather.weather_days(docs))
+    assert [r.date for r in typed.orderBy("date").collect()] == [None, D(2024, 3, 14)]
