@@ -12,9 +12,49 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.llm import byte_bpe, cutting_stock, exact_search, hilbert_shards
+from rainfare.llm import (
+    bayes_near_duplicates,
+    byte_bpe,
+    cutting_stock,
+    exact_search,
+    factorization_toxicity,
+    hilbert_shards,
+    hyperdimensional_language,
+)
 from rainfare.llm.digest_index import DigestIndex
-from rainfare.llm.tables import table
+from rainfare.llm.tables import held_out, table
+
+#: Scores from here on count as toxic.
+TOXIC_SCORE = 0.3
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every text; a third of the documents is held out from learning."""
+    docs = table(spark, folder, "documents")
+    hidden = held_out("doc_id", 3, 1)
+    known = docs.where(~hidden).select(F.col("doc_id").alias("id"), "text", "lang")
+    prototypes = hyperdimensional_language.learn_prototypes(known)
+    found = hyperdimensional_language.predict_languages(docs, prototypes)
+    return found.select("doc_id", hidden.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> factorization_toxicity.FactorizationMachine:
+    """The model fitted on the labelled documents, a quarter of them held out."""
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    known = table(spark, folder, "documents").join(labels.where(~held_out("doc_id", 4, 2)), "doc_id")
+    return factorization_toxicity.learn_toxicity(known.select(F.col("doc_id").alias("id"), "text", "label"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every text and whether it reaches the limit."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = factorization_toxicity.with_toxicity(docs, toxicity_model(spark, folder))
+    return scored.select(
+        "doc_id",
+        held_out("doc_id", 4, 2).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
 
 
 def metadata_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +94,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of sequences of 2048 tokens, each document closed by id 1."""
     ranks = byte_bpe.default_ranks("byte_bpe_50k.tiktoken")
     return cutting_stock.pack_documents(table(spark, folder, "documents"), ranks, length=2048, end_id=1)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return bayes_near_duplicates.near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
