@@ -20,6 +20,7 @@ from rainfare.llm import (
     factorization_toxicity,
     hilbert_shards,
     hyperdimensional_language,
+    repeated_passages,
 )
 from rainfare.llm.digest_index import DigestIndex
 from rainfare.llm.tables import held_out, table
@@ -99,3 +100,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return bayes_near_duplicates.near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each text when all 200-byte strings that occur twice are removed."""
+    return repeated_passages.repeated_passages(table(spark, folder, "documents"), length=200)
