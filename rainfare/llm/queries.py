@@ -20,6 +20,7 @@ from rainfare.llm import (
     factorization_toxicity,
     hilbert_shards,
     hyperdimensional_language,
+    personal_data,
     repeated_passages,
 )
 from rainfare.llm.digest_index import DigestIndex
@@ -105,3 +106,29 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each text when all 200-byte strings that occur twice are removed."""
     return repeated_passages.repeated_passages(table(spark, folder, "documents"), length=200)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every text: counts and digest of the rules' spans, and all spans as text."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_tagger(docs))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def joined(spans):
+        ranked = F.transform(
+            spans, lambda s: F.struct(F.array_position(kinds, s["kind"]).alias("place"), s["start"], s["end"], s["kind"])
+        )
+        return F.array_join(
+            F.transform(F.array_sort(ranked), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
+
+    counts = [
+        F.size(F.filter("rules", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(joined(F.col("rules")), 256).alias("base_sha256"),
+        joined(F.concat("rules", "added")).alias("spans"),
+    )
