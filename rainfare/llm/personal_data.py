@@ -31,6 +31,7 @@ SAMPLE_ROWS = 3000
 #: And this many windows of them.
 SAMPLE_WINDOWS = 6000
 STEPS = 250
+TEXTS_AT_ONCE = 256
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -82,11 +83,16 @@ def character_classes(text: str) -> np.ndarray:
     return _CLASSES[np.minimum(codes, 128)]
 
 
+_SIGNS = [c for c in range(32, 128) if not chr(c).isalnum()]
 _CLASSES = np.array(
-    [1 if 48 <= c <= 57 else 2 if 65 <= c <= 90 else 3 if 97 <= c <= 122 else 4 if c < 32 else 5 if c == 128 else 6 + c % 32 + 32 * (c > 90) for c in range(129)],
+    [
+        4 if c < 32 else 5 if c == 128 else 6 + _SIGNS.index(c) if c in _SIGNS
+        else 1 if c < 58 else 2 if c < 91 else 3
+        for c in range(129)
+    ],
     np.uint8,
 )
-N_CLASSES = 71
+N_CLASSES = 6 + len(_SIGNS)
 
 
 def window_starts(classes: np.ndarray) -> np.ndarray:
@@ -175,8 +181,7 @@ def find_personal_data(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rules, added = [], []
-            for text in batch.column(1):
-                own, more = found_spans(text.as_py(), shared.value)
+            for own, more in found_spans(batch.column(1).to_pylist(), shared.value):
                 for out, spans in ((rules, own), (added, more)):
                     out.append([{"kind": KINDS[k], "start": a, "end": b} for k, a, b in spans])
             yield pa.RecordBatch.from_arrays(
@@ -192,16 +197,22 @@ def find_personal_data(
     return rows.mapInArrow(run, f"id {kind}, rules {spans}, added {spans}").withColumnRenamed("id", id_column)
 
 
-def found_spans(text: str | None, tagger: SequenceTagger) -> tuple[list[Span], list[Span]]:
-    """The rules' spans of a text and those that the tagger adds."""
-    if not text:
-        return [], []
-    own, classes = rule_spans(text), character_classes(text)
-    starts = window_starts(classes)
-    if not len(starts):
-        return own, []
-    tags = np.concatenate([tagger.tag(cut_windows(classes, starts[at : at + 512])) for at in range(0, len(starts), 512)])
-    return own, added_spans(text, reconciled(tags, starts, len(text)), own)
+def found_spans(texts: list[str | None], tagger: SequenceTagger) -> Iterator[tuple[list[Span], list[Span]]]:
+    """For each text the rules' spans and those that the tagger adds.
+
+    The windows of many texts are tagged together: a step of the LSTM costs about the same for
+    one window as for hundreds.
+    """
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        part = [text or "" for text in texts[first : first + TEXTS_AT_ONCE]]
+        classes = [character_classes(text) for text in part]
+        starts = [window_starts(own) for own in classes]
+        windows = np.concatenate([cut_windows(own, at) for own, at in zip(classes, starts, strict=True)])
+        tags = np.concatenate([tagger.tag(windows[at : at + 1024]) for at in range(0, max(1, len(windows)), 1024)])
+        edges = np.cumsum([len(at) for at in starts])[:-1]
+        for text, at, own in zip(part, starts, np.split(tags, edges), strict=True):
+            rules = rule_spans(text)
+            yield rules, added_spans(text, reconciled(own, at, len(text)), rules) if own.any() else []
 
 
 def redact(docs: DataFrame, tagger: SequenceTagger, text_column: str = "text") -> DataFrame:
@@ -210,10 +221,13 @@ def redact(docs: DataFrame, tagger: SequenceTagger, text_column: str = "text") -
 
     @F.pandas_udf("string")
     def redacted(texts):
-        return texts.map(lambda text: blanked(text, sum(found_spans(text, shared.value), [])), na_action="ignore")
+        found = found_spans(texts.tolist(), shared.value)
+        return type(texts)([text and blanked(text, own + more) for text, (own, more) in zip(texts, found, strict=True)])
 
     text = F.col(text_column)
-    return docs.withColumn(text_column, F.when(text.rlike("[0-9@]"), redacted(text)).otherwise(text))
+    private = text.rlike("[0-9@]")
+    # Texts without a digit or @ stay in the JVM.
+    return docs.withColumn(text_column, F.when(private, redacted(F.when(private, text))).otherwise(text))
 
 
 def blanked(text: str, spans: list[Span]) -> str:

@@ -59,8 +59,8 @@ class SequenceTagger:
             carry, back = carry * f, slopes[t] @ recurrent.T
         flat = slopes.reshape(-1, 4 * h)
         grads[f"rec_{way}"] = tape["outs"][:-1].reshape(-1, h).T @ flat
-        grads[f"in_{way}"] = np.zeros_like(self.params[f"in_{way}"])
-        np.add.at(grads[f"in_{way}"], tape["x"].ravel(), flat)
+        seen = tape["x"].ravel()[:, None] == np.arange(len(self.params[f"in_{way}"]))
+        grads[f"in_{way}"] = seen.T.astype(float) @ flat
 
     def _emit(self, windows: np.ndarray) -> tuple[np.ndarray, dict, dict, np.ndarray]:
         x = windows.T.astype(np.int64)
