@@ -64,33 +64,41 @@ def severity_band(
     )
 
 
-def exact_sum(c: ColumnOrName, scale: int = 2, as_double: bool = True) -> Column:
-    """Sum of a column as exact fixed-point decimals with ``scale`` places.
+def _fixed(c: ColumnOrName, scale: int) -> tuple[Column, Column, Column]:
+    """The column as doubles without NaN, as decimals, and whether all decimals are exact."""
+    value = F.nanvl(_col(c).cast("double"), F.lit(None).cast("double"))
+    fixed = value.try_cast(f"decimal(18,{scale})")
+    lost = value.isNotNull() & ~fixed.cast("double").eqNullSafe(value)
+    return value, fixed, F.count_if(lost) == 0
 
-    Values that cannot be represented (NaN, infinities) are skipped like NULLs.
-    The sum of no values is NULL.
+
+def exact_sum(c: ColumnOrName, scale: int = 2) -> Column:
+    """Sum of a column, exact if every value has at most ``scale`` decimal places.
+
+    Such values are added as decimals, so the order of addition doesn't matter. If any value
+    has more places, is infinite or too large, all are added as doubles and none is cut or
+    left out. NaN counts as missing; the sum of no values is NULL.
     """
-    total = F.sum(_col(c).try_cast(f"decimal(18,{scale})"))
-    return total.cast("double") if as_double else total
+    value, fixed, exact = _fixed(c, scale)
+    return F.when(exact, F.sum(fixed).cast("double")).otherwise(F.sum(value))
 
 
 def exact_mean(c: ColumnOrName, scale: int = 2) -> Column:
-    """Mean of the non-NULL values, from an exact decimal sum; NULL if none."""
-    fixed = _col(c).try_cast(f"decimal(18,{scale})")
-    return F.try_divide(F.sum(fixed).cast("double"), F.count(fixed))
+    """Mean of the values, from the same sum as ``exact_sum``; NULL if none."""
+    return F.try_divide(exact_sum(c, scale), F.count(_fixed(c, scale)[0]))
 
 
 def exact_stddev(c: ColumnOrName, scale: int = 2) -> Column:
-    """Sample standard deviation from exact decimal sums; NULL for fewer than two values.
+    """Sample standard deviation; NULL for fewer than two values.
 
-    n * sum(x^2) - sum(x)^2 is computed without rounding, so the result does
-    not depend on the order of addition and cannot go negative by cancellation.
+    For values with at most ``scale`` places, n * sum(x^2) - sum(x)^2 is computed without
+    rounding; others take Spark's own deviation.
     """
-    x = _col(c).try_cast(f"decimal(18,{scale})")
+    value, x, exact = _fixed(c, scale)
     n = F.count(x)
-    spread = n * F.sum(x * x) - F.sum(x) * F.sum(x)
-    variance = F.try_divide(spread.cast("double"), (n * (n - 1)).cast("double"))
-    return F.when(n > 1, F.sqrt(variance))
+    spread = (n * F.sum(x * x) - F.sum(x) * F.sum(x)).cast("double")
+    variance = F.try_divide(spread, n.cast("double") * (n - 1))
+    return F.when(F.count(value) > 1, F.when(exact, F.sqrt(variance)).otherwise(F.stddev_samp(value)))
 
 
 def mean_minutes(minutes: ColumnOrName) -> Column:

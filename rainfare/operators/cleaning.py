@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions import is_positive
+from rainfare.schemas import TRIP_COLUMNS
 
 # NULL (and NaN) in these columns become 0 after repeats are removed.
 FILL_DEFAULTS = {
@@ -40,12 +41,12 @@ def fare_ok() -> Column:
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
-    """Distinct records over all columns, with ``n_copies``, the times each was reported.
+    """Distinct records over the declared columns, with ``n_copies``, the times each was reported.
 
     Grouping treats NULL as equal to NULL, NaN as equal to NaN and -0.0 as 0.0.
     Partial aggregation before the shuffle collapses heavily repeated records.
     """
-    return trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def fill_defaults(trips: DataFrame, defaults: dict | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def clean_trips(trips: DataFrame) -> DataFrame:
     Nothing else is removed: zero passengers, negative totals or durations and
     stamps outside the expected period all stay.
     """
-    return fill_defaults(keep_valid(trips).distinct())
+    return fill_defaults(keep_valid(trips).select(*TRIP_COLUMNS).distinct())
 
 
 def keep_valid(trips: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def rejection_reason() -> Column:
 def quarantine_invalid_trips(trips: DataFrame) -> DataFrame:
     """Distinct records that cleaning rejects, with raw values and a ``reason``."""
     rejected = trips.where(~(distance_ok() & fare_ok()))
-    return rejected.distinct().withColumn("reason", rejection_reason())
+    return rejected.select(*TRIP_COLUMNS).distinct().withColumn("reason", rejection_reason())
 
 
 def cleaning_summary(trips: DataFrame) -> DataFrame:

@@ -124,35 +124,26 @@ def borough_sensitivity(mart: DataFrame) -> DataFrame:
 def revenue_precip_trend(days: DataFrame) -> DataFrame:
     """One row: n, Pearson correlation, least-squares slope and intercept, and r2.
 
-    The centred sums n*sum(xy) - sum(x)*sum(y), and the same for x and y, are
-    computed exactly from decimal sums, so a constant series gives exactly
-    zero spread and the results do not depend on partitioning. Each statistic
-    is NULL when undefined (fewer than two days, or no spread in x; for the
-    correlation and r2 also in y), never NaN or an error.
+    Each statistic is NULL when undefined (fewer than two days, or no spread in
+    x; for the correlation and r2 also in y), never NaN or an error. Spread is
+    judged by least and greatest value, so a constant series has exactly none.
     """
     scored = scored_days(days)
-    x = F.col("precip").try_cast("decimal(18,4)")
-    y = F.col("day_revenue").try_cast(f"decimal(18,{MONEY_SCALE})")
-    both = scored.where(x.isNotNull() & y.isNotNull())
-    sums = both.agg(
+    x, y = F.col("precip"), F.col("day_revenue")
+    stats = scored.where(x.isNotNull() & ~F.isnan(x) & y.isNotNull() & ~F.isnan(y)).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"),
-        F.sum(x * y).alias("sxy"),
-        exact_mean(x, 4).alias("mean_x"),
-        exact_mean(y, MONEY_SCALE).alias("mean_y"),
+        F.covar_pop(x, y).alias("together"),
+        F.var_pop(x).alias("var_x"),
+        F.var_pop(y).alias("var_y"),
+        F.avg(x).alias("mean_x"),
+        F.avg(y).alias("mean_y"),
+        (F.min(x) < F.max(x)).alias("x_varies"),
+        (F.min(y) < F.max(y)).alias("y_varies"),
     )
-    n = F.col("n")
-    spread_x = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
-    spread_y = (n * F.col("syy") - F.col("sy") * F.col("sy")).cast("double")
-    co_spread = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
-    slope = F.try_divide(co_spread, F.when(spread_x > 0, spread_x))
-    corr = F.try_divide(
-        co_spread, F.when((spread_x > 0) & (spread_y > 0), F.sqrt(spread_x * spread_y))
-    )
-    return sums.select(
+    slope = F.when(F.col("x_varies"), F.try_divide("together", "var_x"))
+    both_vary = F.col("x_varies") & F.col("y_varies")
+    corr = F.when(both_vary, F.try_divide(F.col("together"), F.sqrt(F.col("var_x") * F.col("var_y"))))
+    return stats.select(
         "n",
         corr.alias("correlation"),
         slope.alias("slope"),
@@ -186,7 +177,7 @@ def hourly_weather_impact(
     banded = fact.where(F.col("pickup_date").isNotNull() & F.col("precip").isNotNull())
     per_day_hour = banded.groupBy(
         "pickup_date", "pickup_hour", severity_band("precip", high, medium).alias("band")
-    ).agg(exact_sum("total_amount", MONEY_SCALE, as_double=False).alias("revenue"))
+    ).agg(exact_sum("total_amount", MONEY_SCALE).alias("revenue"))
     per_day_hour = per_day_hour.checkpoint()
     day_counts = per_day_hour.agg(
         F.count_distinct(F.when(F.col("band") == "HIGH", F.col("pickup_date"))).alias("h"),
@@ -301,7 +292,7 @@ def demand_by_band_hour(
         "pickup_date", "pickup_hour", severity_band("precip", high, medium).alias("band")
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        exact_sum("total_amount", MONEY_SCALE, as_double=False).alias("revenue"),
+        exact_sum("total_amount", MONEY_SCALE).alias("revenue"),
     ).checkpoint()
     days = per_day_hour.groupBy("band").agg(F.count_distinct("pickup_date").alias("n_days"))
     per_hour = per_day_hour.groupBy("pickup_hour", "band").agg(
@@ -333,8 +324,8 @@ def vendor_weather_share(
     known = fact.where(F.col("precip").isNotNull())
     band = severity_band("precip", high, medium)
     per_vendor = known.groupBy("VendorID").agg(
-        exact_sum(F.when(band == "LOW", F.col("total_amount")), MONEY_SCALE, as_double=False).alias("low"),
-        exact_sum(F.when(band == "HIGH", F.col("total_amount")), MONEY_SCALE, as_double=False).alias("high"),
+        exact_sum(F.when(band == "LOW", F.col("total_amount")), MONEY_SCALE).alias("low"),
+        exact_sum(F.when(band == "HIGH", F.col("total_amount")), MONEY_SCALE).alias("high"),
     )
     totals = per_vendor.agg(F.sum("low").alias("tl"), F.sum("high").alias("th"))
     total_low = totals.select(F.col("tl").cast("double")).scalar()

@@ -97,7 +97,7 @@ def mart_slice(
         cond = cond & (F.col("pickup_date") <= F.lit(end).cast("date"))
     if min_precip is not None:
         cond = cond & (F.col("avg_precip") >= F.lit(min_precip))
-    return mart.where(F.coalesce(cond, F.lit(False)))
+    return mart.where(cond)
 
 
 def hourly_fare_matrix(hourly: DataFrame) -> DataFrame:

@@ -199,6 +199,12 @@ def rule_checks(records: DataFrame, rules: Mapping[str, Column] | None = None) -
 def _lossless(c: Column, stored: T.DataType, expected: T.DataType) -> Column:
     """Whether a non-NULL value converts to the expected type and back unchanged."""
     converted = c.try_cast(expected)
+    if isinstance(stored, T.StringType) and isinstance(expected, T.NumericType):
+        # The spelling of a number may differ; its value may not.
+        exact = c.try_cast("decimal(38,10)")
+        return converted.isNotNull() & F.coalesce(converted.cast("double") == exact.cast("double"), converted.isNotNull())
+    if isinstance(stored, T.StringType):
+        return converted.isNotNull()
     back = converted.try_cast(stored)
     return converted.isNotNull() & F.coalesce(back.eqNullSafe(c), F.lit(False))
 

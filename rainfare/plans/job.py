@@ -114,9 +114,19 @@ class TripWeatherJob:
         """The published fact with its columns in their declared order."""
         return self.table("trips_processed").select(*PROCESSED_COLUMNS)
 
-    def publish_aggregates(self, names: list[str] | None = None, export: bool = True) -> dict[str, int]:
-        """Replace the aggregate tables built from the published fact; export each."""
-        built = aggregates.aggregate_trips(self.processed())
+    def publish_aggregates(
+        self, names: list[str] | None = None, export: bool = True, from_sources: bool = False
+    ) -> dict[str, int]:
+        """Replace the aggregate tables built from the published fact; export each.
+
+        ``from_sources`` aggregates the trips straight from the sources: for one table that
+        saves writing the fact.
+        """
+        if from_sources:
+            self.validate_inputs()
+            self._ensure_database()
+        fact = self.frames.trips_processed if from_sources else self.processed()
+        built = aggregates.aggregate_trips(fact)
 
         def publish(name: str) -> int:
             n = sinks.replace_table(
@@ -129,8 +139,8 @@ class TripWeatherJob:
         chosen = names or AGGREGATE_TABLES
         return dict(zip(chosen, concurrently(*[lambda n=n: publish(n) for n in chosen])))
 
-    def create_views(self) -> list[str]:
-        return sinks.create_views(self.spark, self.database)
+    def create_views(self, names: list[str] | None = None) -> list[str]:
+        return sinks.create_views(self.spark, self.database, names or VIEWS)
 
     def publish_mart(self, export: bool = True) -> int:
         """Materialize the weather-impact mart from the published daily aggregates."""
@@ -167,6 +177,7 @@ class TripWeatherJob:
         self.frames.trips_processed
         _, n_processed = concurrently(self.snapshot_raw_sources, self.publish_processed)
         counts = {"trips_processed": n_processed}
+        self.export("trips_processed")
         counts.update(self.publish_aggregates())
         self.create_views()
         for view in VIEWS:

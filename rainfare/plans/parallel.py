@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
+
 
 def concurrently(*steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs and return their results in order.
@@ -16,6 +18,7 @@ def concurrently(*steps: Callable[[], object]) -> list:
     """
     if len(steps) == 1:
         return [steps[0]()]
+    # Threads keep the caller's job group and scheduler pool.
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
+        futures = [pool.submit(inheritable_thread_target(step)) for step in steps]
         return [f.result() for f in futures]

@@ -6,7 +6,7 @@ step twice leaves one copy of its rows, never an appended second one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,14 +69,11 @@ def export_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
 
 
 def daily_revenue_view_sql(database: str) -> str:
-    """SQL of the view of revenue per date and borough, in date order.
-
-    Revenue is summed as exact cents, like every money sum of the library.
-    """
+    """SQL of the view of revenue per date and borough, in date order."""
     return f"""
         CREATE OR REPLACE VIEW `{database}`.vw_daily_revenue AS
         SELECT pickup_date, pickup_borough,
-               CAST(SUM(TRY_CAST(daily_revenue AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue
+               SUM(daily_revenue) AS total_revenue
         FROM `{database}`.daily_aggregations
         GROUP BY pickup_date, pickup_borough
         ORDER BY pickup_date ASC NULLS LAST"""
@@ -90,11 +87,14 @@ def vendor_summary_view_sql(database: str) -> str:
         FROM `{database}`.vendor_performance"""
 
 
-def create_views(spark: SparkSession, database: str) -> list[str]:
-    """Create or replace the two summary views; return their names."""
-    spark.sql(daily_revenue_view_sql(database))
-    spark.sql(vendor_summary_view_sql(database))
-    return ["vw_daily_revenue", "vw_vendor_summary"]
+VIEW_SQL = {"vw_daily_revenue": daily_revenue_view_sql, "vw_vendor_summary": vendor_summary_view_sql}
+
+
+def create_views(spark: SparkSession, database: str, names: Iterable[str] = tuple(VIEW_SQL)) -> list[str]:
+    """Create or replace the summary views (both by default); return their names."""
+    for name in names:
+        spark.sql(VIEW_SQL[name](database))
+    return list(names)
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:

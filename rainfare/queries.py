@@ -308,8 +308,7 @@ def trips_processed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _published_aggregate(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     run = job(spark, source_dir, name)
-    run.publish_processed()
-    run.publish_aggregates([name], export=False)
+    run.publish_aggregates([name], export=False, from_sources=True)
     return run.table(name)
 
 
@@ -328,29 +327,27 @@ def vendor_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return _published_aggregate(spark, source_dir, "vendor_performance")
 
 
-def _published_view(spark: SparkSession, source_dir: str, view: str) -> DataFrame:
+def _published_view(spark: SparkSession, source_dir: str, view: str, table: str) -> DataFrame:
     run = job(spark, source_dir, view)
-    run.publish_processed()
-    run.publish_aggregates(export=False)
-    run.create_views()
+    run.publish_aggregates([table], export=False, from_sources=True)
+    run.create_views([view])
     return run.table(view)
 
 
 def vw_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The view of revenue per day and borough, in date order."""
-    return _published_view(spark, source_dir, "vw_daily_revenue")
+    return _published_view(spark, source_dir, "vw_daily_revenue", "daily_aggregations")
 
 
 def vw_vendor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The view of trips and revenue per vendor."""
-    return _published_view(spark, source_dir, "vw_vendor_summary")
+    return _published_view(spark, source_dir, "vw_vendor_summary", "vendor_performance")
 
 
 def daily_weather_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship mart, materialized from the published daily aggregates and exported."""
     run = job(spark, source_dir, "daily_weather_impact")
-    run.publish_processed()
-    run.publish_aggregates(["daily_aggregations"], export=False)
+    run.publish_aggregates(["daily_aggregations"], export=False, from_sources=True)
     run.publish_mart()
     return run.table("daily_weather_impact")
 

@@ -6,7 +6,7 @@ DataFrame; no rows are read until an action runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,11 +17,12 @@ class SchemaMismatchError(ValueError):
     """A declared input column is missing or stored with an unreadable type."""
 
 
-# Stored types that can be read as a declared type without losing values.
+# Stored types that can be read as a declared type without losing values. A long beyond 2^53,
+# which a double cannot hold, makes the read fail (see `conform`).
 _WIDENINGS: dict[type, tuple[type, ...]] = {
     T.LongType: (T.ByteType, T.ShortType, T.IntegerType),
     T.IntegerType: (T.ByteType, T.ShortType),
-    T.DoubleType: (T.FloatType, T.ByteType, T.ShortType, T.IntegerType),
+    T.DoubleType: (T.FloatType, T.ByteType, T.ShortType, T.IntegerType, T.LongType),
 }
 
 
@@ -32,6 +33,16 @@ def readable_as(stored: T.DataType, declared: T.DataType) -> bool:
     return isinstance(stored, _WIDENINGS.get(type(declared), ()))
 
 
+def _converted(field: T.StructField, stored: T.DataType) -> Column:
+    """The column in its declared type; a long that a double cannot hold is an error."""
+    value = F.col(field.name)
+    converted = value.cast(field.dataType)
+    if isinstance(stored, T.LongType) and isinstance(field.dataType, T.DoubleType):
+        message = F.lit(f"column {field.name!r} holds an integer beyond 2^53")
+        return F.when(F.abs(value) > 2**53, F.raise_error(message).cast("double")).otherwise(converted)
+    return converted
+
+
 def conform(df: DataFrame, schema: T.StructType, source: str = "input") -> DataFrame:
     """Select the declared columns in order, cast to their types, then any extras.
 
@@ -50,7 +61,7 @@ def conform(df: DataFrame, schema: T.StructType, source: str = "input") -> DataF
             )
     if problems:
         raise SchemaMismatchError(f"{source}: " + "; ".join(problems))
-    declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    declared = [_converted(f, stored[f.name]).alias(f.name) for f in schema.fields]
     extra = [F.col(c) for c in df.columns if c not in set(schema.fieldNames())]
     return df.select(*declared, *extra)
 
@@ -76,6 +87,7 @@ def read_zones(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("encoding", "UTF-8")
+            .option("escape", '"')
             .option("mode", "FAILFAST")
             .csv(path)
         )
