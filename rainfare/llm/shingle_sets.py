@@ -21,7 +21,8 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
         ends = np.searchsorted(rows, np.arange(last - first + 1))
         runs = np.zeros(len(hashes), np.uint64)
         for k in range(words):
-            runs[: len(hashes) - k] = mix(runs[: len(hashes) - k] + hashes[k:] + np.uint64(k + 1))
+            n = max(0, len(hashes) - k)
+            runs[:n] = mix(runs[:n] + hashes[k:] + np.uint64(k + 1))
         for start, end in zip(ends[:-1], ends[1:], strict=True):
             if end - start >= words:
                 yield np.unique(runs[start : end - words + 1])
