@@ -1,14 +1,14 @@
 """Keeping the trip tables current while trip records stream in.
 
 Trip files landing in a folder are read as a stream. Each micro-batch is
-handed to a ``TripStore``, which merges it by pickup day: records already
-seen, in this or any earlier batch, are absorbed by the merge, and late
-records simply touch an older day. Because applying a batch is idempotent,
+handed to a ``TripStore``, which adds the records it doesn't hold yet: repeats,
+in this or any earlier batch, are left out, and late records simply join an
+older day. Because applying a batch is idempotent,
 the stream's own checkpoint is enough for exactly-once results: after a stop,
 the restarted query replays at most the unfinished batch, and replaying it
 changes nothing that was already written.
 
-The merge keeps state in the date-partitioned raw table rather than in the
+The store keeps its state in a date-partitioned table of raw records rather than in the
 streaming state store, so no state grows in executor memory with the stream
 and nothing is evicted for lateness.
 """
@@ -39,7 +39,7 @@ def start_trip_maintenance(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start the query that merges each micro-batch into ``store``.
+    """Start the query that adds each micro-batch to ``store``.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs on a processing-time trigger of ``interval``.
