@@ -65,7 +65,8 @@ def rule_spans(text: str) -> list[Span]:
     """(kind, start, end) by kind, then start."""
     found = [(0, *span) for span in emails(text)]
     for match in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append((1, *match.span()))
     for match in _CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
