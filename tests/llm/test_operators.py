@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rainfare.llm import byte_bpe, cutting_stock, exact_search, personal_data
 from rainfare.llm.bayes_near_duplicates import drop_near_duplicates, near_duplicates
 from rainfare.llm.digest_index import DigestIndex
-from rainfare.llm.factorization_toxicity import learn_toxicity, with_toxicity
+from rainfare.llm.factorization_toxicity import fit, learn_toxicity, sigmoid, with_toxicity
 from rainfare.llm.hilbert_shards import hilbert_shards, with_curve
 from rainfare.llm.hyperdimensional_language import learn_prototypes, predict_languages
 from rainfare.llm.repeated_passages import repeated_passages
@@ -77,6 +77,29 @@ def test_toxicity_learns_and_scores_every_text(spark):
     assert {r.toxicity for r in with_toxicity(asked, none).collect()} == {0.0}
 
 
+def test_toxicity_of_a_pair_whose_one_term_is_neutral_alone():
+    rng, n = np.random.default_rng(5), 16_000
+    has = np.zeros((n, 500), bool)
+    has[np.arange(n)[:, None], rng.integers(10, 500, (n, 20))] = True
+    has[:240, 1] = has[:60, 2] = has[240:4180, 2] = True
+    has[60:, 3] = rng.random(n - 60) < 0.1
+    rows, terms = np.nonzero(has)
+    machine = fit(rows, terms, (has[:, 3] | (has[:, 1] & has[:, 2])).astype(float))
+    assert machine.weights[machine.slots[2]] == 0
+    asked = np.repeat(has[-50:] & (np.arange(500) > 9), 3, axis=0)
+    asked[0::3, [1, 2]] = asked[1::3, 1] = asked[2::3, 2] = True
+    both, first, second = sigmoid(machine.margins(*np.nonzero(asked), len(asked))).reshape(-1, 3).mean(axis=0)
+    assert both > 0.6 and first < 0.3 and second < 0.1
+
+
+def test_toxicity_sample_keeps_a_rare_label(spark):
+    rows = [(i, words(i, 20) + (" blorp" if i % 400 == 0 else ""), int(i % 400 == 0)) for i in range(16_000)]
+    machine = learn_toxicity(spark.createDataFrame(rows, "id long, text string, label int"), sample_rows=1600)
+    asked = docs_of(spark, [words(17_000, 20) + " blorp", words(17_001, 20)])
+    scores = [r.toxicity for r in with_toxicity(asked, machine).orderBy("doc_id").collect()]
+    assert scores[0] > 0.3 > 0.05 > scores[1]
+
+
 def test_curve_visits_neighbours(spark):
     cells = spark.range(64).select(*[F.expr(f"cast(id div {4**i} % 4 as int)").alias(f"s{i}") for i in range(3)])
     path = sorted(with_curve(cells, ["s0", "s1", "s2"], 2).collect(), key=lambda r: r.curve)
