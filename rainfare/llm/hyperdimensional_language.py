@@ -9,7 +9,8 @@ its profile, after the mean of the prototypes, which all languages share, is tak
 
 Defined results: ``und`` with score 0 for a text that is NULL or has no letter, and for every
 text if there was nothing to learn from; the score is the cosine, negative ones as 0; equal
-cosines go to the language first in order. Learning reads a bounded sample of documents.
+cosines go to the language first in order. Learning reads a bounded sample of documents that
+holds some of every language.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ GRAM = 3
 SEED = 7
 #: At most about this many documents are learned from, spread evenly over the table.
 SAMPLE_ROWS = 12_000
+#: A rare language adds about this many, or all its documents if they are fewer.
+LEAST_LANGUAGE_ROWS = 200
 #: Letters a-z are 1 to 26; bytes of other letters share 37 symbols; all else is a gap, 0.
 SYMBOLS = np.array([b - 96 if 97 <= b <= 122 else 27 + b % 37 if b >= 128 else 0 for b in LOWER], np.uint8)
 
@@ -59,7 +62,10 @@ def learn_prototypes(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[st
     known = docs.where(F.col("lang").isNotNull())
     share = sample_rows / max(1, known.count())
     if share < 1:
-        known = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+        # One row per language, as many as there will be prototypes.
+        sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("size")))
+        own_share = F.greatest(F.lit(share), LEAST_LANGUAGE_ROWS / F.col("size"))
+        known = known.join(sizes, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < own_share * (1 << 20))
     letters = letter_vectors()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

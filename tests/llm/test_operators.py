@@ -67,6 +67,14 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in predict_languages(asked, {}).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    rows = [(i, "the cat and the dog sat there then", "aa") for i in range(3000)]
+    rows += [(i, "der hund und die katze waren nicht hier", "bb") for i in range(3000, 3003)]
+    prototypes = learn_prototypes(spark.createDataFrame(rows, "id long, text string, lang string"), sample_rows=100)
+    found = predict_languages(docs_of(spark, ["the dog", "die katze und der hund"]), prototypes).orderBy("doc_id")
+    assert [r.lang_pred for r in found.collect()] == ["aa", "bb"]
+
+
 def test_toxicity_learns_and_scores_every_text(spark):
     rows = [(i, words(i, 20) + (" blorp" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     machine = learn_toxicity(spark.createDataFrame(rows, "id long, text string, label int"))
