@@ -1,9 +1,10 @@
 """Remove passages that occur more than once anywhere in a corpus, byte for byte.
 
 Every byte covered by a string of ``length`` bytes that also starts at another place, in the
-same document or any other, is removed. Equal strings are found by prefix doubling that prunes
-positions before it ranks them. A rank is a 64-bit fingerprint of the string that starts at a
-position, so equal ranks mean equal strings and ranking needs no global sort order.
+same document or any other, is removed. Equal strings are found by fingerprints of fixed
+lengths, taken first at places that the content chooses and then only where those repeat. A rank is
+a 64-bit fingerprint of the string that starts at a position, so equal ranks mean equal strings
+and ranking needs no global sort order.
 
 1. Each string of ``length`` bytes is represented by one place in it: the start of its least
    ranked short string. The choice depends on the content alone, so equal strings choose the
