@@ -1,8 +1,8 @@
 """The operators of this package over the tables of a folder.
 
 Every function takes ``(spark, folder)`` and reads whole tables and whole texts:
-``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic) and
-``embeddings`` (vec_id, embedding).
+``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
+``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ from rainfare.llm import (
     factorization_toxicity,
     hilbert_shards,
     hyperdimensional_language,
+    maxscore_search,
     personal_data,
     repeated_passages,
+    vector_codes,
+    weighted_fingerprints,
 )
 from rainfare.llm.digest_index import DigestIndex
 from rainfare.llm.tables import held_out, table
@@ -122,13 +125,27 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
             F.transform(F.array_sort(ranked), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
         )
 
-    counts = [
-        F.size(F.filter("rules", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.KINDS
-    ]
+    def count_of(kind):
+        return F.size(F.filter("rules", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *counts,
+        *map(count_of, personal_data.KINDS),
         F.sha2(joined(F.col("rules")), 256).alias("base_sha256"),
         joined(F.concat("rules", "added")).alias("spans"),
     )
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every text, and its likeness to an edited text and to the next document."""
+    return weighted_fingerprints.compare_with_edits(table(spark, folder, "documents"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-part code of every vector, with its squared error and that of its label."""
+    return vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return maxscore_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
