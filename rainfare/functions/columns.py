@@ -92,13 +92,14 @@ def exact_stddev(c: ColumnOrName, scale: int = 2) -> Column:
     """Sample standard deviation; NULL for fewer than two values.
 
     For values with at most ``scale`` places, n * sum(x^2) - sum(x)^2 is computed without
-    rounding; others take Spark's own deviation.
+    rounding; others, and values so large that this exceeds 38 digits, take Spark's own deviation.
     """
     value, x, exact = _fixed(c, scale)
     n = F.count(x)
-    spread = (n * F.sum(x * x) - F.sum(x) * F.sum(x)).cast("double")
+    squares, total = F.try_sum(x * x), F.try_sum(x)
+    spread = F.try_subtract(F.try_multiply(n, squares), F.try_multiply(total, total)).cast("double")
     variance = F.try_divide(spread, n.cast("double") * (n - 1))
-    return F.when(F.count(value) > 1, F.when(exact, F.sqrt(variance)).otherwise(F.stddev_samp(value)))
+    return F.when(F.count(value) > 1, F.coalesce(F.when(exact, F.sqrt(variance)), F.stddev_samp(value)))
 
 
 def mean_minutes(minutes: ColumnOrName) -> Column:

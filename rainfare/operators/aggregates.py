@@ -135,12 +135,16 @@ _LEVEL_BY_GROUPING_ID = {0: "hour", 1: "day", 3: "borough", 7: "total"}
 def revenue_drilldown(fact: DataFrame) -> DataFrame:
     """Trips and revenue at total, borough, day and hour level in one rollup.
 
-    The grouping id tells a subtotal from a group whose borough is NULL.
+    The grouping id tells a subtotal from a group whose borough is NULL. A rollup copies its
+    input once per level, so trips are summed per hour first and only that small table is copied.
     """
-    rolled = fact.rollup("pickup_borough", "pickup_date", "pickup_hour").agg(
+    hours = fact.groupBy("pickup_borough", "pickup_date", "pickup_hour").agg(
+        trip_count().alias("trips"), exact_sum("total_amount", MONEY_SCALE).alias("amount")
+    )
+    rolled = hours.rollup("pickup_borough", "pickup_date", "pickup_hour").agg(
         F.grouping_id().alias("_gid"),
-        trip_count().alias("trip_count"),
-        exact_sum("total_amount", MONEY_SCALE).alias("revenue"),
+        F.coalesce(F.sum("trips"), F.lit(0)).alias("trip_count"),
+        exact_sum("amount", MONEY_SCALE).alias("revenue"),
     )
     level = F.lit(None).cast("string")
     for gid, name in _LEVEL_BY_GROUPING_ID.items():

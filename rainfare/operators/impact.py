@@ -223,17 +223,11 @@ def trip_weather_impact_score(
     bounded by construction and broadcast). ``weather_impact_score`` is
     1 - total_amount / that mean, mirroring the day-level impact score; NULL
     when the cell has no dry trips or its mean is 0. Trips on days of unknown
-    precipitation are scored too, with a NULL band.
+    precipitation are scored too, with a NULL band. The columns used are stored
+    once, as the mean and the scores each read them.
     """
     band = F.when(F.col("precip").isNotNull(), severity_band("precip", high, medium))
-    banded = fact.withColumn("precipitation_severity", band)
-    dry = (
-        banded.where(F.col("precipitation_severity") == "LOW")
-        .groupBy("pickup_hour", "pickup_day_of_week")
-        .agg(exact_mean("total_amount", MONEY_SCALE).alias("dry_mean_total"))
-    )
-    scored = banded.join(F.broadcast(dry), ["pickup_hour", "pickup_day_of_week"], "left")
-    return scored.select(
+    used = [
         "tpep_pickup_datetime",
         "tpep_dropoff_datetime",
         "VendorID",
@@ -244,6 +238,16 @@ def trip_weather_impact_score(
         "pickup_day_of_week",
         "total_amount",
         "precip",
+    ]
+    banded = fact.select(*used, band.alias("precipitation_severity")).checkpoint()
+    dry = (
+        banded.where(F.col("precipitation_severity") == "LOW")
+        .groupBy("pickup_hour", "pickup_day_of_week")
+        .agg(exact_mean("total_amount", MONEY_SCALE).alias("dry_mean_total"))
+    )
+    scored = banded.join(F.broadcast(dry), ["pickup_hour", "pickup_day_of_week"], "left")
+    return scored.select(
+        *used,
         "precipitation_severity",
         "dry_mean_total",
         (1 - F.try_divide(F.col("total_amount"), F.col("dry_mean_total"))).alias(

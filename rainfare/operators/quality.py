@@ -126,8 +126,10 @@ def outlier_summary(
 ) -> DataFrame:
     """Per measure: mean, sample stddev, mean -/+ k stddev, and rows strictly outside.
 
-    NULL values are neither counted nor outliers.
+    NULL values are neither counted nor outliers. The measures are stored once, as bounds and
+    counts each read them.
     """
+    fact = fact.select(*columns).checkpoint()
     bounds = measure_bounds(fact, columns, k)
     counts = fact.agg(
         *[F.count_if(_outside(c, bounds[c][2], bounds[c][3])).alias(f"{c}__n") for c in columns]
@@ -152,17 +154,11 @@ def outlier_rows(
     fact: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS, k: float = OUTLIER_K
 ) -> DataFrame:
     """Processed trips with a measure outside its bounds, naming those measures."""
+    named = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "VendorID", "PULocationID"]
+    fact = fact.select(*named, *columns).checkpoint()
     bounds = measure_bounds(fact, columns, k)
-    named = names_where([(c, _outside(c, bounds[c][2], bounds[c][3])) for c in columns])
-    flagged = fact.withColumn("outlier_columns", named)
-    return flagged.where(F.size("outlier_columns") > 0).select(
-        "tpep_pickup_datetime",
-        "tpep_dropoff_datetime",
-        "VendorID",
-        "PULocationID",
-        *columns,
-        "outlier_columns",
-    )
+    outside = names_where([(c, _outside(c, bounds[c][2], bounds[c][3])) for c in columns])
+    return fact.withColumn("outlier_columns", outside).where(F.size("outlier_columns") > 0)
 
 
 def default_rules() -> dict[str, Column]:
@@ -399,28 +395,30 @@ def weather_coverage(clean: DataFrame, dim: DataFrame, days: DataFrame) -> DataF
 def stage_row_counts(frames) -> DataFrame:
     """Rows at each stage: raw, distinct and clean trips, processed trips, zones and weather.
 
-    Raw, distinct and clean counts come from one grouping of the records
-    (each distinct record with its copy count and validity); the processed
-    count reads the enriched fact. All counts form one plan.
+    All trip counts come from one grouping of the records (each distinct record
+    with its copy count and validity). Every clean trip becomes one processed
+    trip, as the checked lookups never repeat or drop one; a zone lookup that
+    repeats an id is an error here too. All counts form one plan.
     """
+    frames.zone_table
     groups = dedupe_trips(frames.trips).select("n_copies", (distance_ok() & fare_ok()).alias("kept"))
     trip_counts = groups.agg(
         F.coalesce(F.sum("n_copies"), F.lit(0)).cast("bigint").alias("raw_trips"),
         F.count(F.lit(1)).alias("distinct_trips"),
         F.count_if("kept").alias("clean_trips"),
+        F.count_if("kept").alias("processed_trips"),
     )
     trip_stages = trip_counts.select(
         F.inline(
             F.array(
                 *[
                     F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("n_rows"))
-                    for stage in ("raw_trips", "distinct_trips", "clean_trips")
+                    for stage in ("raw_trips", "distinct_trips", "clean_trips", "processed_trips")
                 ]
             )
         )
     )
     counted = [
-        ("processed_trips", frames.trips_processed),
         ("zones", frames.zones),
         ("weather_days", frames.weather_days),
         ("weather_dates", frames.weather_dim),

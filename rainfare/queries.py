@@ -14,14 +14,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.operators import aggregates, cleaning, impact, marts, quality
+from rainfare.operators import aggregates, cleaning, effects, fleet, impact, marts, quality, reports
 from rainfare.operators import forecast as forecasting
 from rainfare.operators import weather as weather_ops
 from rainfare.plans.frames import TripFrames
 from rainfare.plans.job import TripWeatherJob, counts_frame
+from rainfare.plans.publication import publish_if_sound
 from rainfare.plans.workspace import new_run
 from rainfare.sources.extract import extracted_counts
 from rainfare.sources.folder import TripSources
+from rainfare.sources.readers import read_trip_reports
 
 
 def frames(spark: SparkSession, source_dir: str) -> TripFrames:
@@ -400,3 +402,48 @@ def quarantine_invalid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     run = job(spark, source_dir, "quarantine_invalid_trips")
     run.publish_quarantine()
     return run.table("quarantined_trips")
+
+
+# Fleet, speed and revenue effects. Those that read the trips several times read a stored fact.
+
+
+def peak_trips_underway(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most trips under way at one moment of each date, with its precipitation."""
+    f = frames(spark, source_dir)
+    return fleet.peak_trips_underway(f.trips_processed, f.weather_dim)
+
+
+def fleet_balance_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures and arrivals per zone and hour on heavy-precipitation and dry days."""
+    fact = trips_processed(spark, source_dir)
+    days = impact.day_revenue_weather(marts.daily_weather_impact(aggregates.daily_aggregations(fact)))
+    return fleet.fleet_balance(fact, days)
+
+
+def route_slowdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much slower each route is driven on heavy-precipitation days than on dry days."""
+    return fleet.route_slowdown(frames(spark, source_dir).trips_processed)
+
+
+def revenue_weather_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue per borough by precipitation, temperature and weekend, each on its own."""
+    return effects.revenue_weather_effects(frames(spark, source_dir).daily_aggregations())
+
+
+def suspected_repeat_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rides that several cleaned records describe, with the revenue counted too much."""
+    return reports.suspected_repeat_trips(frames(spark, source_dir).clean_trips)
+
+
+def late_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup date: reports after its first publication, and the revenue they changed."""
+    return reports.late_record_report(read_trip_reports(spark, f"{source_dir.rstrip('/')}/trip_reports.parquet"))
+
+
+def gated_mart_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the weather-impact mart, test it, and publish it if every test passes."""
+    run = job(spark, source_dir, "gated_mart_publish")
+    run.publish_processed()
+    fact = run.processed()
+    mart = marts.daily_weather_impact(aggregates.daily_aggregations(fact))
+    return publish_if_sound(spark, mart, fact, run.database, "daily_weather_impact", run.path("marts"))

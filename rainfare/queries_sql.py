@@ -1,7 +1,7 @@
 """Reference SQL, in DuckDB's dialect, for the queries whose result SQL can state.
 
 Each constant computes the same rows as the query of the same name over views
-named ``trips``, ``zones`` and ``weather_docs``. Tests run both and compare.
+named ``trips``, ``zones``, ``weather_docs`` and ``trip_reports``. Tests run both and compare.
 Sums and means of money follow the library: exact decimal sums, one final
 rounding to double.
 """
@@ -580,3 +580,112 @@ shares AS (
   FROM per_vendor, totals
 )
 SELECT *, share_high - share_low AS share_shift FROM shares"""
+
+SUSPECTED_REPEAT_TRIPS_SQL = _with(CLEAN_TRIPS_CTE) + f"""
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance,
+       COUNT(*) AS n_records, {_sum('total_amount')} AS counted_revenue,
+       {_sum('total_amount')} - MAX(total_amount) AS excess_revenue
+FROM clean_trips GROUP BY ALL HAVING COUNT(*) > 1"""
+
+ROUTE_SLOWDOWN_SQL = _with(*_PROCESSED_CHAIN) + f"""
+, banded AS (
+  SELECT PULocationID, DOLocationID, avg_speed_mph, {_band('precip')} AS band FROM trips_processed
+  WHERE PULocationID IS NOT NULL AND precip IS NOT NULL AND avg_speed_mph > 0
+), routes AS (
+  SELECT PULocationID, DOLocationID, COUNT(*) FILTER (band = 'HIGH') AS wet_trips,
+         COUNT(*) FILTER (band = 'LOW') AS dry_trips,
+         quantile_cont(avg_speed_mph, 0.5) FILTER (band = 'HIGH') AS wet_speed,
+         quantile_cont(avg_speed_mph, 0.5) FILTER (band = 'LOW') AS dry_speed
+  FROM banded GROUP BY PULocationID, DOLocationID
+)
+SELECT *, 1 - wet_speed / dry_speed AS slowdown FROM routes WHERE wet_trips > 0 AND dry_trips > 0"""
+
+FLEET_BALANCE_BY_WEATHER_SQL = _with(*_DAYS_CHAIN) + """
+, kinds AS (
+  SELECT pickup_date AS date, precipitation_severity = 'HIGH' AS wet FROM day_revenue_weather
+  WHERE precip IS NOT NULL AND precipitation_severity <> 'MEDIUM'
+), visits AS (
+  SELECT PULocationID AS location_id, tpep_pickup_datetime AS stamp, 0 AS arrival FROM trips_processed
+  UNION ALL SELECT DOLocationID, tpep_dropoff_datetime, 1 FROM trips_processed
+), n AS (SELECT COUNT(*) FILTER (wet) AS wet, COUNT(*) FILTER (NOT wet) AS dry FROM kinds), totals AS (
+  SELECT location_id, CAST(hour(stamp) AS INTEGER) AS hour_of_day,
+         COUNT(*) FILTER (wet AND arrival = 0) AS wet_departures, COUNT(*) FILTER (wet AND arrival = 1) AS wet_arrivals,
+         COUNT(*) FILTER (NOT wet AND arrival = 0) AS dry_departures,
+         COUNT(*) FILTER (NOT wet AND arrival = 1) AS dry_arrivals
+  FROM visits JOIN kinds ON CAST(stamp AS DATE) = date WHERE location_id IS NOT NULL GROUP BY ALL
+)
+SELECT totals.*, (wet_arrivals - wet_departures) / NULLIF(n.wet, 0) AS wet_net_per_day,
+       (dry_arrivals - dry_departures) / NULLIF(n.dry, 0) AS dry_net_per_day FROM totals, n"""
+
+# Trips under way are counted anew at every pickup and midnight: slow, but plain.
+PEAK_TRIPS_UNDERWAY_SQL = _with(*_PROCESSED_CHAIN) + """
+, spans AS (
+  SELECT tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b FROM trips_processed
+  WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+    AND tpep_dropoff_datetime < tpep_pickup_datetime + INTERVAL 24 HOUR
+), moments AS (
+  SELECT DISTINCT a AS stamp FROM spans
+  UNION SELECT date_trunc('day', b) FROM spans WHERE CAST(a AS DATE) < CAST(b AS DATE) AND b > date_trunc('day', b)
+), counted AS (SELECT stamp, COUNT(*) AS n FROM moments JOIN spans ON a <= stamp AND stamp < b GROUP BY stamp), days AS (
+  SELECT CAST(stamp AS DATE) AS trip_date, MAX(n) AS peak_trips, arg_min(stamp, (-n, stamp)) AS peak_at FROM counted GROUP BY ALL
+)
+SELECT days.*, precip FROM days LEFT JOIN weather_dim ON trip_date = date"""
+
+# The state at a day's publication is looked up among the reports received by then.
+LATE_RECORD_REPORT_SQL = """
+WITH stated AS (
+  SELECT *, CAST(tpep_pickup_datetime AS DATE) AS day,
+         CAST(tpep_pickup_datetime AS DATE) + INTERVAL 30 HOUR AS published,
+         CASE WHEN COALESCE(voided, false) OR NOT COALESCE(trip_distance > 0 AND NOT isnan(trip_distance)
+              AND fare_amount > 0 AND NOT isnan(fare_amount), false) OR isnan(COALESCE(total_amount, 0)) THEN 0
+              ELSE COALESCE(total_amount, 0) END AS amount
+  FROM trip_reports
+), days AS (
+  SELECT day, published, COUNT(*) FILTER (received_at > published) AS n_late,
+         AVG(epoch_us(received_at) - epoch_us(published)) FILTER (received_at > published) / 3.6e9 AS mean_delay_hours,
+         MAX(epoch_us(received_at) - epoch_us(published)) FILTER (received_at > published) / 3.6e9 AS max_delay_hours
+  FROM stated GROUP BY ALL
+), early AS (
+  SELECT day, SUM(amount) AS revenue FROM (
+    SELECT d.day, arg_max(s.day, (s.received_at, s.report_id)) AS own, arg_max(amount, (s.received_at, s.report_id)) AS amount
+    FROM (SELECT DISTINCT day, published, trip_id FROM stated) d
+    JOIN stated s ON s.trip_id = d.trip_id AND s.received_at <= d.published GROUP BY d.day, s.trip_id)
+  WHERE own = day GROUP BY day
+), final AS (
+  SELECT day, SUM(amount) AS revenue FROM (
+    SELECT arg_max(day, (received_at, report_id)) AS day, arg_max(amount, (received_at, report_id)) AS amount
+    FROM stated GROUP BY trip_id) GROUP BY day
+)
+SELECT day AS pickup_date, n_late, mean_delay_hours, max_delay_hours,
+       ROUND(COALESCE(early.revenue, 0), 2) AS first_revenue, ROUND(COALESCE(final.revenue, 0), 2) AS final_revenue,
+       ROUND(ROUND(COALESCE(final.revenue, 0), 2) - ROUND(COALESCE(early.revenue, 0), 2), 2) AS revenue_change
+FROM days LEFT JOIN early USING (day) LEFT JOIN final USING (day)"""
+
+GATED_MART_PUBLISH_SQL = _with(*_MART_CHAIN) + f"""
+, keys AS (SELECT COUNT(*) AS n FROM daily_weather_impact GROUP BY pickup_date, pickup_borough), results AS (
+  SELECT 'revenue_not_null' AS test, COUNT(*) AS n_failures FROM daily_weather_impact WHERE total_revenue IS NULL
+  UNION ALL SELECT 'revenue_positive', COUNT(*) FROM daily_weather_impact WHERE total_revenue <= 0
+  UNION ALL SELECT 'severity_accepted', COUNT(*) FROM daily_weather_impact
+    WHERE precipitation_severity IS NULL OR precipitation_severity NOT IN ('LOW', 'MEDIUM', 'HIGH')
+  UNION ALL SELECT 'day_borough_unique', COALESCE(SUM(n - 1), 0) FROM keys
+  UNION ALL SELECT 'revenue_matches_trips', CASE WHEN abs(
+    (SELECT {_sum('total_revenue')} FROM daily_weather_impact)
+    - (SELECT {_sum('total_amount')} FROM trips_processed)) > 0.01 THEN 1 ELSE 0 END
+)
+SELECT test, CAST(n_failures AS BIGINT) AS n_failures, n_failures = 0 AS passed FROM results"""
+
+# One row per trip present: its latest report, treated like any other trip but never merged.
+TRIP_CORRECTION_LOAD_SQL = _with(
+    WEATHER_DAYS_CTE,
+    WEATHER_DIM_CTE,
+    """
+standing AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC, report_id DESC) AS rn
+                 FROM trip_reports) WHERE rn = 1 AND NOT COALESCE(voided, false)
+)""",
+    CLEAN_TRIPS_CTE.replace("FROM (SELECT DISTINCT ", "FROM (SELECT trip_id, report_id, ")
+    .replace("FROM trips)", "FROM standing)")
+    .replace("SELECT COALESCE(VendorID", "SELECT trip_id, report_id, COALESCE(VendorID"),
+    TRIP_METRICS_CTE,
+    TRIPS_PROCESSED_CTE,
+) + "SELECT * FROM trips_processed"

@@ -30,6 +30,17 @@ TRIP_SCHEMA = T.StructType(
 )
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
 
+# A report of an identified trip: when it arrived, whether it withdraws the trip, and the trip.
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("trip_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("voided", T.BooleanType()),
+        *TRIP_SCHEMA.fields,
+    ]
+)
+
 # Zone lookup: one row per taxi zone.
 ZONE_SCHEMA = T.StructType(
     [
@@ -85,3 +96,38 @@ METRIC_COLUMNS = [
 # Columns the enrichment step adds after the metrics, in order.
 ENRICH_COLUMNS = ["pickup_borough", "pickup_date", "temp_max", "temp_min", "precip"]
 PROCESSED_COLUMNS = TRIP_COLUMNS + METRIC_COLUMNS + ENRICH_COLUMNS
+
+# Stored forms of the processed fact, the daily aggregates and the weather-impact mart.
+_OTHER_TYPES = {
+    "pickup_hour": T.IntegerType(),
+    "pickup_day_of_week": T.IntegerType(),
+    "pickup_month": T.IntegerType(),
+    "pickup_borough": T.StringType(),
+    "pickup_date": T.DateType(),
+    "trip_count": T.LongType(),
+    "precipitation_severity": T.StringType(),
+}
+
+
+def _stored(*names: str) -> list[T.StructField]:
+    """Fields of the given names, doubles unless listed above."""
+    return [T.StructField(name, _OTHER_TYPES.get(name, T.DoubleType())) for name in names]
+
+
+PROCESSED_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, *_stored(*METRIC_COLUMNS, *ENRICH_COLUMNS)])
+DAILY_SCHEMA = T.StructType(
+    _stored(
+        "pickup_date",
+        "pickup_borough",
+        "trip_count",
+        "avg_distance",
+        "avg_fare",
+        "daily_revenue",
+        "avg_duration",
+        "avg_temp_max",
+        "avg_precip",
+    )
+)
+MART_SCHEMA = T.StructType(
+    _stored("pickup_date", "pickup_borough", "total_revenue", "avg_precip", "precipitation_severity")
+)

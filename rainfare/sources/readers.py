@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rainfare.schemas import TRIP_SCHEMA, WEATHER_DOC_SCHEMA, ZONE_SCHEMA
+from rainfare.schemas import REPORT_SCHEMA, TRIP_SCHEMA, WEATHER_DOC_SCHEMA, ZONE_SCHEMA
 
 
 class SchemaMismatchError(ValueError):
@@ -75,6 +75,11 @@ def read_trips(spark: SparkSession, path: str, schema: T.StructType = TRIP_SCHEM
     return conform(spark.read.parquet(path), schema, source=f"trips at {path}")
 
 
+def read_trip_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Read reports of identified trips from Parquet with a declared schema, every row as stored."""
+    return conform(spark.read.parquet(path), REPORT_SCHEMA, source=f"trip reports at {path}")
+
+
 def read_zones(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the zone lookup from Parquet, or from CSV with a header and inferred types.
 

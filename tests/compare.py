@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import duckdb
 from pyspark.sql import DataFrame
 
-SOURCES = ("trips", "zones", "weather_docs")
+SOURCES = ("trips", "zones", "weather_docs", "trip_reports")
 
 
 @dataclass

@@ -58,6 +58,12 @@ CASES = [
     (queries.quarantine_invalid_trips, queries_sql.QUARANTINE_INVALID_TRIPS_SQL),
     (queries.publish_aggregates, queries_sql.PUBLISH_AGGREGATES_SQL),
     (queries.trip_weather_etl, queries_sql.TRIP_WEATHER_ETL_SQL),
+    (queries.gated_mart_publish, queries_sql.GATED_MART_PUBLISH_SQL),
+    (queries.late_record_report, queries_sql.LATE_RECORD_REPORT_SQL),
+    (queries.fleet_balance_by_weather, queries_sql.FLEET_BALANCE_BY_WEATHER_SQL),
+    (queries.peak_trips_underway, queries_sql.PEAK_TRIPS_UNDERWAY_SQL),
+    (queries.route_slowdown, queries_sql.ROUTE_SLOWDOWN_SQL),
+    (queries.suspected_repeat_trips, queries_sql.SUSPECTED_REPEAT_TRIPS_SQL),
     (queries.list_published_tables, queries_sql.LIST_PUBLISHED_TABLES_SQL),
     (queries.export_published_table, queries_sql.EXPORT_PUBLISHED_TABLE_SQL),
     (queries.trip_weather_impact_score, queries_sql.TRIP_WEATHER_IMPACT_SCORE_SQL),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rainfare import queries
 from rainfare.functions import exact_mean, exact_stddev, exact_sum
 from rainfare.operators.cleaning import clean_trips, dedupe_trips
-from rainfare.operators.quality import schema_check
+from rainfare.operators.quality import outlier_summary, schema_check
 from rainfare.plans.job import AGGREGATE_TABLES
 from rainfare.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from rainfare.sources import read_trips, read_zones
@@ -75,3 +75,11 @@ def test_job_exports_every_table(spark, sf001):
     counts = job.run()
     for name in ["trips_processed", *AGGREGATE_TABLES, "daily_weather_impact"]:
         assert spark.read.parquet(job.path("exports", name)).count() == counts[name]
+
+
+def test_one_huge_fare_is_an_outlier_and_not_an_error(spark):
+    fares = spark.range(20_000).select((F.col("id") % 50 + 0.25).alias("fare_amount"))
+    huge = fares.union(spark.createDataFrame([(1e15,)], "fare_amount double"))
+    (row,) = outlier_summary(huge, ["fare_amount"]).collect()
+    assert row.n_outliers == 1
+    assert row["stddev"] == pytest.approx(1e15 / 20_001**0.5, rel=1e-6)
