@@ -35,26 +35,51 @@ def uniform(code: Column, shift: int, bits: int) -> Column:
 
 
 def ranked_word(number: int) -> Column:
-    """Rank (upper 32 bits) and name (lower 32) of a word with ``code`` and ``log_weight``.
+    """Rank (upper 32 bits) and part of the hash of a word with ``code`` and ``log_weight``.
 
-    The least of these values over a text's words is the text's sample of this number.
+    The least of these values over a text's words is the text's sample of this number. A word that
+    occurs once always lies in step 0; leaving its step out saves most of the work, as most words do.
     """
     first, second = F.xxhash64("code", F.lit(2 * number)), F.xxhash64("code", F.lit(2 * number + 1))
     width = -F.log(uniform(first, 0, 21) * uniform(first, 21, 21))
     offset = uniform(first, 42, 22)
-    height = -F.log(uniform(second, 0, 32) * uniform(second, 32, 32))
+    height = F.log(-F.log(uniform(second, 0, 32) * uniform(second, 32, 32)))
     step = F.floor(F.col("log_weight") / width + offset)
-    rank = F.log(height) - width * (step - offset + 1)
-    name = F.col("code").bitwiseXOR(step * F.lit(0x9E3779B1)).bitwiseAND(F.lit(0xFFFFFFFF))
-    return F.shiftleft(F.floor(rank * 2**24), 32).bitwiseOR(name)
+    reach = F.when(F.col("log_weight") == 0, width * (1 - offset)).otherwise(width * (1 - offset + step))
+    return F.shiftleft(F.floor((height - reach) * 2**24), 32).bitwiseOR(F.col("code").bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
-def fingerprints(words: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """``keys`` and ``fingerprint`` (binary) of each text, given one row per word in ``word``."""
-    weights = words.groupBy(*keys, F.xxhash64("word").alias("code")).agg(F.log(F.count("*")).alias("log_weight"))
-    least = weights.groupBy(*keys).agg(*[F.min(ranked_word(n)).alias(f"sample_{n}") for n in range(samples)])
-    names = [F.lpad(F.hex(F.col(f"sample_{n}").bitwiseAND(F.lit(0xFFFFFFFF))), DIGITS, "0") for n in range(samples)]
-    return least.select(*keys, F.unhex(F.concat(*names)).alias("fingerprint"))
+def paired_fingerprints(words: DataFrame, samples: int = SAMPLES) -> DataFrame:
+    """``fingerprint`` and ``edited_fingerprint`` (binary) per ``id``.
+
+    ``words`` has one row per word, ``changed`` for those of the edited text. Most words weigh the
+    same in both texts, so that their ranks are worked out once for both.
+    """
+    weights = words.groupBy("id", F.xxhash64("word").alias("code")).agg(
+        F.count_if(~F.col("changed")).alias("before"), F.count_if("changed").alias("after")
+    )
+
+    def use(name: str, n: str) -> Column:
+        return F.when(F.col(n) > 0, F.struct(F.lit(name).alias("used_in"), F.log(n).alias("log_weight")))
+
+    uses = F.when(F.col("before") == F.col("after"), F.array(use("both", "before"))).otherwise(
+        F.array(use("before", "before"), use("after", "after"))
+    )
+    ranked = weights.select("id", "code", F.explode(uses).alias("use")).where("use is not null").select("id", "code", "use.*")
+    least = ranked.groupBy("id", "used_in").agg(*[F.min(ranked_word(n)).alias(f"sample_{n}") for n in range(samples)])
+    texts = least.groupBy("id").agg(
+        *[
+            F.min(F.when(F.col("used_in") != other, F.col(f"sample_{n}"))).alias(f"{text}_{n}")
+            for text, other in (("before", "after"), ("after", "before"))
+            for n in range(samples)
+        ]
+    )
+
+    def joined(text: str) -> Column:
+        digits = [F.lpad(F.hex(F.xxhash64(f"{text}_{n}")), 2 * DIGITS, "0").substr(1, DIGITS) for n in range(samples)]
+        return F.unhex(F.concat(*digits))
+
+    return texts.select("id", joined("before").alias("fingerprint"), joined("after").alias("edited_fingerprint"))
 
 
 def words_of(text: Column) -> Column:
@@ -116,15 +141,8 @@ def compare_with_edits(
     )
     bodies = both.select("id", F.explode(digests).alias("version")).select("id", "version.*")
     words = bodies.select("id", "changed", F.explode(words_of(F.col("body"))).alias("word"))
-    prints = fingerprints(words, ["id", "changed"], samples)
     hashes = both.select("id", F.sha2("edited", 256).alias("edited_sha256"))
-    own = saved(
-        prints.groupBy("id").agg(
-            F.max(F.when(~F.col("changed"), F.col("fingerprint"))).alias("fingerprint"),
-            F.max(F.when(F.col("changed"), F.col("fingerprint"))).alias("edited_fingerprint"),
-        ).join(hashes, "id"),
-        "fingerprints",
-    )
+    own = saved(paired_fingerprints(words, samples).join(hashes, "id"), "fingerprints")
     following = own.select(F.col("id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     compared = own.join(links, "id").join(following, "next_id").withColumns(
         {
