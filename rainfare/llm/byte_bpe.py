@@ -6,8 +6,9 @@ are places where no token can cross and no text beyond can matter: a space after
 digit. The split pattern never continues a match over such a space and looks ahead only over
 white space, so all tokens outside the window are final. Encoding is thus a monoid over
 texts with this join as its product, and the result equals encoding the text at once. If a
-text has no such place, the window grows to the whole of it. Decoding joins the tokens'
-bytes up the same tree.
+text has no such place, the window grows to the whole of it. Very long runs of white space are
+set apart beforehand: the pattern takes all of a run but its last character for one piece, and
+would need as much stack to find that out. Decoding joins the tokens' bytes up the same tree.
 
 Defined results: a NULL or empty text has no tokens; any UTF-8 text decodes to its own bytes;
 strings that look like special tokens are ordinary text.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+#: Long runs of what the split pattern takes for white space, the White_Space property of Unicode.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 LEAF_CHARS = 8192
 WINDOW_CHARS = 32
 
@@ -53,13 +57,19 @@ class TreeEncoder:
         self.tokens = [b""] * (max(table.values(), default=-1) + 1)
         for token, rank in table.items():
             self.tokens[rank] = token
-        self._leaf = tiktoken.Encoding(
-            "ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={}
-        ).encode_ordinary
+        self._leaf, self._piece = (
+            tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=table, special_tokens={}).encode_ordinary
+            for split in (pattern, "(?s).+")
+        )
 
     def encode(self, text: str) -> list[int]:
         """The ids of the whole text."""
-        return self._encode(text, 0, len(text))
+        ids, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            stop = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self._encode(text, at, run.start()) + self._piece(text[run.start() : stop])
+            at = stop
+        return ids + self._encode(text, at, len(text))
 
     def _encode(self, text: str, start: int, stop: int) -> list[int]:
         if stop - start <= self.leaf_chars:
