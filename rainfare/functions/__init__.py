@@ -9,6 +9,7 @@ from rainfare.functions.columns import (
     exact_stddev,
     exact_sum,
     guarded_ratio,
+    hour_start,
     is_positive,
     mean_minutes,
     names_where,
@@ -21,6 +22,7 @@ __all__ = [
     "exact_stddev",
     "exact_sum",
     "guarded_ratio",
+    "hour_start",
     "is_positive",
     "mean_minutes",
     "names_where",

@@ -49,6 +49,17 @@ def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))
 
 
+def hour_start(stamp: ColumnOrName, with_minute: bool = False) -> Column:
+    """The zone-less stamp cut to its hour, or minute, on the wall clock.
+
+    ``date_trunc`` would pass through the session's time zone and shift stamps around a change of
+    the clock.
+    """
+    stamp = _col(stamp)
+    minute = F.minute(stamp) if with_minute else F.lit(0)
+    return F.to_date(stamp).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(stamp), minute)
+
+
 def severity_band(
     value: ColumnOrName, high: float = 0.5, medium: float = 0.1
 ) -> Column:

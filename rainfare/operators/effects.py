@@ -5,11 +5,15 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A share of variance below this is rounding, not a difference between days.
 LEAST_SHARE = 1e-10
+# Random relabellings of a borough's days: the p-value's standard error is 0.0008 at most.
+RELABELLINGS = 400_000
 
 
 def determinant(rows: list[list[Column]]) -> Column:
@@ -81,3 +85,44 @@ def revenue_weather_effects(daily: DataFrame) -> DataFrame:
     )
     fit = least_squares(days.checkpoint(), "pickup_borough", "daily_revenue", ["per_mm", "per_degree", "weekend"])
     return fit.withColumnRenamed("n", "n_days")
+
+
+def share_as_far(revenue: np.ndarray, wet: np.ndarray, relabellings: int, seed: int = 1) -> float:
+    """Share of random relabellings whose means differ at least as much as the given ones."""
+    n_wet, n = int(wet.sum()), len(wet)
+    total = revenue.sum()
+
+    def differences(sums: np.ndarray) -> np.ndarray:
+        return np.abs(sums / n_wet - (total - sums) / (n - n_wet))
+
+    observed = differences(revenue[wet].sum())
+    rng, as_far, left = np.random.default_rng(seed), 0, relabellings
+    while left > 0:
+        rows = min(left, 20_000)
+        chosen = np.argpartition(rng.random((rows, n)), n_wet - 1, axis=1)[:, :n_wet]
+        as_far += int((differences(revenue[chosen].sum(axis=1)) >= observed * (1 - 1e-9) - 1e-9 * abs(total) / n).sum())
+        left -= rows
+    return as_far / relabellings
+
+
+def revenue_loss_significance(mart: DataFrame, relabellings: int = RELABELLINGS) -> DataFrame:
+    """Per borough: revenue lost on heavy-precipitation days, and how often chance alone does as much.
+
+    A permutation test over the borough's days. The days of one borough, at most one row a date,
+    go to one task; boroughs without a day of both kinds give no row.
+    """
+    known = mart.where("pickup_date is not null and avg_precip is not null and precipitation_severity in ('HIGH', 'LOW')")
+    days = known.select("pickup_borough", "pickup_date", "total_revenue", (F.col("precipitation_severity") == "HIGH").alias("wet"))
+
+    def test(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("pickup_date")
+        wet, revenue = own["wet"].to_numpy(bool), own["total_revenue"].to_numpy(float)
+        if wet.all() or not wet.any():
+            return pd.DataFrame(columns=["pickup_borough", "wet_days", "dry_days", "loss", "p_value"])
+        dry_mean = revenue[~wet].mean()
+        loss = 1 - revenue[wet].mean() / dry_mean if dry_mean else None
+        figures = [own["pickup_borough"].iloc[0], int(wet.sum()), int((~wet).sum()), loss, share_as_far(revenue, wet, relabellings)]
+        return pd.DataFrame([figures], columns=["pickup_borough", "wet_days", "dry_days", "loss", "p_value"])
+
+    schema = "pickup_borough string, wet_days bigint, dry_days bigint, loss double, p_value double"
+    return days.groupBy("pickup_borough").applyInPandas(test, schema)

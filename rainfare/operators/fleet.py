@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions import severity_band
+from rainfare.functions import hour_start, severity_band
 from rainfare.operators.metrics import DROPOFF, PICKUP
 
 # Trips that last this many hours or more are taken for clock faults.
@@ -39,7 +39,7 @@ def peak_trips_underway(fact: DataFrame, weather_dim: DataFrame, max_hours: int
         .where("event is not null")
         .groupBy("trip_date", F.col("event.moment").alias("moment"))
         .agg(F.sum("event.change").alias("change"))
-        .withColumn("minute", F.date_trunc("minute", "moment").cast("timestamp_ntz"))
+        .withColumn("minute", hour_start("moment", with_minute=True))
         .checkpoint()
     )
     earlier = Window.partitionBy("trip_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)

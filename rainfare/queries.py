@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.operators import aggregates, cleaning, effects, fleet, impact, marts, quality, reports
+from rainfare.operators import aggregates, cleaning, effects, fleet, impact, marts, outages, quality, reports
 from rainfare.operators import forecast as forecasting
 from rainfare.operators import weather as weather_ops
 from rainfare.plans.frames import TripFrames
@@ -447,3 +447,14 @@ def gated_mart_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = run.processed()
     mart = marts.daily_weather_impact(aggregates.daily_aggregations(fact))
     return publish_if_sound(spark, mart, fact, run.database, "daily_weather_impact", run.path("marts"))
+
+
+def feed_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches without any trip from a vendor although at least ten are usual then."""
+    f = frames(spark, source_dir)
+    return outages.feed_outages(f.trips_processed, f.weather_dim)
+
+
+def revenue_loss_significance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each borough's revenue loss on heavy-precipitation days and its p-value."""
+    return effects.revenue_loss_significance(mart(spark, source_dir))
