@@ -4,15 +4,17 @@
    with equal sets form one class, of which one member goes on.
 2. Bands of the signature bring documents together that agree in all hashes of a band. The
    number of bands follows from the similarity and the chosen probability to miss a link.
-3. Each document of a crowded band is paired with the band's least id. A pair's signatures are
-   compared batch by batch; it is dropped as soon as the posterior probability that its
-   similarity reaches the threshold falls below the miss probability. Survivors are verified on
-   their full shingle sets.
+3. Twice, each document is paired with one other that leads a band it lies in. A pair's
+   signatures are compared batch by batch; it is dropped as soon as the posterior probability
+   that its similarity reaches the threshold falls below the miss probability. Survivors are
+   verified on their full shingle sets, and what is linked becomes one component.
 4. Where a band still holds several components, its members are compared across components by
-   the same rule, block by block inside tasks. Only pairs that survive leave the task.
+   the same rule and on their full sets, block by block inside tasks. Only links that join two
+   components leave a task.
 
-So a group of thousands of near copies costs one pair per member and not one per pair, while
-links between different parts of a band are still found.
+So a group of thousands of near copies costs two pairs per member and not one per pair, texts
+that resemble each other without being linked give no rows at all, and links between different
+parts of a band are still found.
 
 Defined results: words are parted by blanks, A-Z are lower-cased; a text with fewer words than
 a shingle is one shingle; a NULL or blank text has no shingles and is linked with nothing. A
@@ -38,8 +40,13 @@ ROWS_PER_BAND = 6
 MISS = 1e-6
 #: Signatures are compared in batches of this many hashes.
 BATCH = 24
-#: Members of one band compared inside a task at once.
-BLOCK = 1024
+#: Each document is paired with a single other this many times before bands are searched.
+STARS = 2
+#: Members of one band, and shingles they hold, that one side of a comparison has in memory.
+BLOCK = 2048
+BLOCK_SHINGLES = 1 << 21
+#: Band keys end in the number of the band.
+BAND_BITS = 16
 
 
 def band_count(threshold: float, rows: int = ROWS_PER_BAND, miss: float = MISS) -> int:
@@ -99,7 +106,7 @@ def sketches(docs: DataFrame, words: int, size: int) -> DataFrame:
 
 
 def band_keys(signed: DataFrame, rows: int, bands: int) -> DataFrame:
-    """(band, id): one row per document and band."""
+    """(band, id): one row per document and band; the low bits of a key tell which band it is."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,6 +116,7 @@ def band_keys(signed: DataFrame, rows: int, bands: int) -> DataFrame:
                 keys = np.tile(np.arange(bands, dtype=np.uint64), (part.num_rows, 1))
                 for row in range(rows):
                     keys = mix(keys + signs[:, :, row] + np.uint64(1))
+                keys = keys << np.uint64(BAND_BITS) | np.arange(bands, dtype=np.uint64)
                 owners = pa.array(np.repeat(np.arange(part.num_rows), bands))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.ravel().astype(np.int64)), part.column(0).take(owners)], names=["band", "id"]
@@ -152,49 +160,115 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return joined.mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def cross_pairs(members: DataFrame, rule: list[tuple[int, int]]) -> DataFrame:
-    """Likely pairs of different components within each band's cells.
+def joining_links(cell: pa.Table, words: int, percent: int, rule: list[tuple[int, int]]) -> pa.RecordBatch:
+    """The links of one cell that join different components: fewer than it has members.
 
-    ``members`` has band, left, right (block numbers of the cell), id, block, component and
-    signature. Rows of a cell arrive one after another; a cell holds at most about two blocks.
+    A pair is compared only in the first band that it shares, so no other cell repeats the work.
+    """
+    parts = np.unique(cell.column("component").to_numpy(), return_inverse=True)[1]
+    blocks, signs = cell.column("block").to_numpy(), matrix(cell.column("signature").combine_chunks())
+    band = cell.column("band")[0].as_py() & ((1 << BAND_BITS) - 1)
+    one_block = cell.column("left")[0] == cell.column("right")[0]
+    likely = {}
+    for at in range(len(parts) - 1):
+        others = np.arange(at + 1, len(parts))
+        others = others[(parts[others] != parts[at]) & (one_block | (blocks[others] != blocks[at]))]
+        others = others[surviving(np.broadcast_to(signs[at], (len(others), signs.shape[1])), signs[others], rule)]
+        shared = (signs[others] == signs[at]).reshape(len(others), signs.shape[1] // ROWS_PER_BAND, ROWS_PER_BAND)
+        others = others[shared.all(axis=2).argmax(axis=1) == band]
+        if len(others):
+            likely[at] = others
+
+    links = []
+    if likely:
+        active = np.unique(np.concatenate([[*likely], *likely.values()]))
+        sets = list(shingle_sets(cell.column("text").combine_chunks().take(pa.array(active)), words))
+        terms, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        codes = dict(zip(active.tolist(), np.split(codes, np.cumsum([len(s) for s in sets])[:-1]), strict=True))
+        own = np.zeros(len(terms), bool)
+    for at, others in likely.items():
+        others = others[parts[others] != parts[at]]
+        if not len(others):
+            continue
+        own[codes[at]] = True
+        sizes = np.array([len(codes[k]) for k in others.tolist()])
+        held = own[np.concatenate([codes[k] for k in others.tolist()])]
+        common = np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64)
+        own[codes[at]] = False
+        for k in others[100 * common >= percent * (sizes + len(codes[at]) - common)].tolist():
+            if parts[k] != parts[at]:
+                links.append((at, k))
+                parts[parts == parts[k]] = parts[at]
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    ids = cell.column("id").combine_chunks()
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(ends[:, 0])), ids.take(pa.array(ends[:, 1]))], names=["a", "b"])
+
+
+def links_across(members: DataFrame, words: int, percent: int, rule: list[tuple[int, int]]) -> DataFrame:
+    """Links (a, b) between different components within each band's cells.
+
+    ``members`` has band, left, right (block numbers of the cell), id, block, component,
+    signature and text. Rows of a cell arrive one after another; a cell holds about two blocks.
     """
-
-    def likely(rows: pa.Table) -> pa.RecordBatch:
-        cells = np.stack([rows.column(c).to_numpy() for c in ("band", "left", "right")], 1)
-        edges = np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1
-        ids, parts, blocks = (rows.column(c).to_numpy() for c in ("id", "component", "block"))
-        signs = matrix(rows.column("signature").combine_chunks())
-        a, b = [np.empty(0, ids.dtype)], [np.empty(0, ids.dtype)]
-        for start, stop in zip([0, *edges], [*edges, len(ids)], strict=True):
-            _, left, right = cells[start]
-            for at in range(start, stop):
-                others = np.arange(at + 1, stop)
-                others = others[parts[others] != parts[at]]
-                if left != right:
-                    others = others[blocks[others] != blocks[at]]
-                if len(others):
-                    kept = others[surviving(np.broadcast_to(signs[at], (len(others), signs.shape[1])), signs[others], rule)]
-                    a.append(np.minimum(ids[at], ids[kept]))
-                    b.append(np.maximum(ids[at], ids[kept]))
-        return pa.RecordBatch.from_pydict({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
+        waiting = []
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
-            cells = np.stack([rows.column(c).to_numpy() for c in ("band", "left", "right")], 1)
-            edges = np.flatnonzero((cells != cells[-1]).any(axis=1)) if len(cells) else []
-            cut = int(edges[-1]) + 1 if len(edges) else 0
-            if cut:
-                yield likely(rows.slice(0, cut))
-            waiting = rows.slice(cut)
-        if waiting is not None and waiting.num_rows:
-            yield likely(waiting)
+            if not batch.num_rows:
+                continue
+            cells = np.stack([batch.column(c).to_numpy() for c in ("band", "left", "right")], 1)
+            edges = [0, *(np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1).tolist(), len(cells)]
+            for start, stop in zip(edges[:-1], edges[1:], strict=True):
+                if waiting and (waiting[1] != cells[start]).any():
+                    yield joining_links(pa.Table.from_batches(waiting[0]), words, percent, rule)
+                    waiting = []
+                waiting = waiting or [[], cells[start]]
+                waiting[0].append(batch.slice(start, stop - start))
+        if waiting:
+            yield joining_links(pa.Table.from_batches(waiting[0]), words, percent, rule)
 
     kind = members.schema["id"].dataType.simpleString()
-    cells = members.repartition("band", "left", "right").sortWithinPartitions("band", "left", "right", "id")
-    return cells.mapInArrow(run, f"a {kind}, b {kind}").distinct()
+    cells = members.repartition("band", "left", "right").sortWithinPartitions("band", "left", "right")
+    return cells.mapInArrow(run, f"a {kind}, b {kind}")
+
+
+def one_partner_each(named: DataFrame, turn: int) -> DataFrame:
+    """(a, b): each document b with one leader a of its bands that lies in another component.
+
+    The document that comes first in an order drawn anew each turn leads its band, and of a
+    document's leaders it takes the first, so most of a large group meets the same one.
+    """
+    lead = F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "component")
+    leads = named.groupBy("band").agg(F.min(lead).alias("lead"))
+    apart = named.join(leads, "band").where(F.col("component") != F.col("lead.component"))
+    return apart.groupBy(F.col("id").alias("b")).agg(F.min("lead").alias("lead")).select(F.col("lead.id").alias("a"), "b")
+
+
+def cells_of_open_bands(named: DataFrame) -> DataFrame:
+    """Bands that hold several components, as cells of two blocks: band, left, right, id, block, component.
+
+    The largest component of a band has blocks of its own. They meet the blocks of the other
+    members but not each other, so a few strays in a huge group cost one comparison each.
+    """
+
+    def blocks(n: str, shingles: str):
+        return F.ceil(F.greatest(F.col(n) / BLOCK, F.col(shingles) / BLOCK_SHINGLES)).cast("long")
+
+    sizes = named.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("held"))
+    bands = (
+        sizes.groupBy("band")
+        .agg(F.max(F.struct("n", "held", "component")).alias("main"), F.sum("n").alias("n"), F.sum("held").alias("held"))
+        .where("n > main.n")
+        .select("band", "main.*", (F.col("n") - F.col("main.n")).alias("strays"), (F.col("held") - F.col("main.held")).alias("held_by_strays"))
+        .select("band", F.col("component").alias("main"), blocks("n", "held").alias("p"), blocks("strays", "held_by_strays").alias("q"))
+    )
+    draw, in_main = F.xxhash64("id"), F.col("component") == F.col("main")
+    block = F.when(in_main, F.pmod(draw, "p")).otherwise(F.col("p") + F.pmod(draw, "q"))
+    others = F.sequence(F.when(in_main, F.col("p")).otherwise(F.lit(0)), F.col("p") + F.col("q") - 1)
+    placed = named.join(bands, "band").withColumn("block", block).withColumn("other", F.explode(others))
+    return placed.select(
+        "band", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "id", "block", "component"
+    )
 
 
 def near_duplicates(
@@ -219,29 +293,23 @@ def near_duplicates(
     signed = every.where("n_shingles > 0").join(owners.where("id = first"), "id", "left_semi").dropDuplicates(["id"])
 
     keys = band_keys(signed, ROWS_PER_BAND, bands)
-    crowds = keys.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("size")).where("size > 1")
+    crowds = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     crowded = saved(keys.join(crowds, "band"), "bands")
-    candidates = saved(signed.join(crowded.select("id").distinct(), "id", "left_semi").select("id", "signature"), "candidates")
-    bodies = texts.join(candidates, "id", "left_semi").dropDuplicates(["id"])
-
-    stars = crowded.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    links = saved(verified(saved(likely_pairs(stars, candidates, rule), "likely"), bodies, words, percent), "links")
-    parts = connected_components(links)
-
-    named = crowded.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    named = saved(named, "named")
-    open_bands = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("long")
-    members = (
-        named.join(open_bands.where("low <> high").select("band"), "band", "left_semi")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select("band", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "id", "block", "component")
-        .join(candidates, "id")
-    )
-    across = saved(cross_pairs(members, rule), "likely")
-    more = verified(across.join(links, ["a", "b"], "left_anti"), bodies, words, percent)
-    more = saved(more, "links")
+    candidates = signed.join(crowded.select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "signature")
+    candidates = saved(candidates.join(texts.dropDuplicates(["id"]), "id"), "candidates")
+    crowded = crowded.join(candidates.select("id", "n_shingles"), "id")
+
+    links = None
+    named = crowded.withColumn("component", F.col("id"))
+    for turn in range(STARS):
+        likely = saved(likely_pairs(one_partner_each(named, turn), candidates, rule), "likely")
+        found = saved(verified(likely, candidates, words, percent), "links")
+        links = found if links is None else links.union(found)
+        parts = connected_components(links)
+        named = crowded.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        named = saved(named, "named")
+    members = cells_of_open_bands(named).join(candidates.select("id", "signature", "text"), "id")
+    more = saved(links_across(members, words, percent, rule), "links")
     if not more.isEmpty():
         parts = connected_components(links.union(more))
 
