@@ -2,13 +2,15 @@
 
 Each document's token ids, closed by an end id, are cut into full sequences and one shorter
 rest; a rest of over half a sequence gives off one half, since pieces of up to a half fit
-together with hardly any padding. The lengths of the pieces, in steps of a few tokens, form a
-histogram whose size does not depend on the data. A linear program over patterns (how many pieces of each step fill one
-sequence) covers that histogram with the fewest sequences; new patterns are priced by knapsack
-dynamic programming until none helps. The pattern counts are rounded down, what is left is
-packed first-fit decreasing, and pieces take their places by their rank within their step.
-
-Only the histogram reaches the driver. The program is solved there in a second or two for any
+together with hardly any padding. The exact lengths of the pieces form a histogram, whose size
+does not depend on the data. A linear program over patterns (how many pieces of each length
+fill one sequence) covers that histogram with the fewest sequences; new patterns are priced by
+knapsack dynamic programming. Full patterns are kept, with their counts rounded down. What they
+leave is laid end to end and cut where a sequence ends, so uniform lengths that fit together
+badly are not padded either. Pieces take their places by their rank within their length: the
+place follows from the pattern, and no shuffle by sequence is needed.
+
+Only the histogram reaches the driver. The program is solved there in bounded time for any
 number of documents.
 
 Defined results: a NULL or empty text is one piece holding the end id; each id lies in exactly
@@ -23,17 +25,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.llm.byte_bpe import encoder, read_ranks
 from rainfare.llm.tables import saved
 
-#: Lengths are rounded up to this many tokens when patterns are chosen.
-GRAIN = 8
+#: A pattern counts as full if at most one token in this many is padding.
+FULL = 128
 #: Pricing stops when the bound it proves lies within this share of the optimum.
 GAP = 0.001
-MAX_PIVOTS = 1500
+MAX_PIVOTS = 1000
 Pattern = tuple[np.ndarray, int]
 
 
@@ -97,28 +99,34 @@ def solve_patterns(demand: np.ndarray, capacity: int) -> list[Pattern]:
     return found
 
 
-def fill_rest(left: np.ndarray, capacity: int) -> list[Pattern]:
-    """Pack what the rounded patterns leave, largest first, one sequence at a time."""
-    left, found = left.copy(), []
-    while left.any():
-        pattern, room = np.zeros(len(left), int), capacity
-        while room and (fitting := np.flatnonzero(left[:room])).size:
-            size = int(fitting[-1]) + 1
-            n = min(int(left[size - 1]), room // size)
-            pattern[size - 1] += n
-            left[size - 1] -= n
-            room -= n * size
-        times = 1 + int((left[pattern > 0] // pattern[pattern > 0]).min())
-        left -= (times - 1) * pattern
-        found.append((pattern, times))
-    return found
-
+def plan_places(demand: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
+    """Where the pieces of each length go; ``demand`` counts the pieces of length 1, 2 and so on.
 
-def plan_sequences(demand: np.ndarray, capacity: int) -> list[Pattern]:
-    """Patterns and how often each is used; together they hold exactly ``demand`` items per size."""
-    found = solve_patterns(demand, capacity)
-    left = demand - sum((n * pattern for pattern, n in found), np.zeros_like(demand))
-    return found + fill_rest(left, capacity)
+    Each row (length, low, high, each, sequence, offset) places the pieces ranked from low to
+    below high: ``each`` of them side by side from ``offset`` on, then on in the next sequence.
+    """
+    half = capacity // 2
+    whole = np.arange(1, len(demand) + 1) == capacity
+    patterns = [(whole.astype(int), int(demand[-1]))] if demand[-1] else []
+    for pattern, times in solve_patterns(demand[: half + 1] * ~whole[: half + 1], capacity):
+        if capacity - pattern @ np.arange(1, len(pattern) + 1) <= capacity // FULL:
+            patterns.append((pattern, times))
+
+    places, sequence, dealt = [], 0, np.zeros(len(demand), np.int64)
+    for pattern, times in patterns:
+        offset = 0
+        for at in np.flatnonzero(pattern).tolist():
+            low, each = int(dealt[at]), int(pattern[at])
+            dealt[at] += each * times
+            places.append((at + 1, low, int(dealt[at]), each, sequence, offset))
+            offset += each * (at + 1)
+        sequence += times
+    position = 0
+    for at in np.flatnonzero(demand > dealt).tolist():
+        n = int(demand[at] - dealt[at])
+        places.append((at + 1, int(dealt[at]), int(demand[at]), n, sequence, position))
+        position += n * (at + 1)
+    return places
 
 
 def piece_starts(n: int, length: int) -> list[int]:
@@ -128,13 +136,16 @@ def piece_starts(n: int, length: int) -> list[int]:
 
 
 def cut_pieces(docs: DataFrame, ranks_path: str, length: int, end_id: int, keep_ids: bool) -> DataFrame:
-    """Tokenise whole texts and cut them: one row per piece, numbered per partition and step."""
+    """Tokenise whole texts and cut them: one row per piece, numbered per partition and length.
+
+    Pieces that may be cut again carry their ids, full ones only with ``keep_ids``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "step", "part", "nth"]
+    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value).encode
-        part, seen = TaskContext.get().partitionId(), np.zeros(length // GRAIN + 2, int)
+        part, seen = TaskContext.get().partitionId(), np.zeros(length + 1, int)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows, owners, pieces = [], [], []
@@ -144,21 +155,27 @@ def cut_pieces(docs: DataFrame, ranks_path: str, length: int, end_id: int, keep_
                     starts = piece_starts(len(ids), length)
                     for start, stop in zip(starts, [*starts[1:], len(ids)], strict=True):
                         piece = ids[start:stop]
-                        step = -(-len(piece) // GRAIN)
-                        rows.append((start, len(piece), zlib.crc32(piece.tobytes()), len(ids), step, part, seen[step]))
+                        rows.append((start, len(piece), zlib.crc32(piece.tobytes()), len(ids), part, seen[len(piece)]))
                         owners.append(owner)
-                        seen[step] += 1
-                        if keep_ids:
-                            pieces.append(piece.astype(np.int32))
-                columns = [pa.array(c, pa.int64()) for c in np.array(rows, np.int64).reshape(-1, 7).T]
+                        seen[len(piece)] += 1
+                        pieces.append(piece.astype(np.int32) if keep_ids or len(piece) < length else None)
+                columns = [pa.array(c, pa.int64()) for c in np.array(rows, np.int64).reshape(-1, 6).T]
                 columns = [part_rows.column(0).take(pa.array(owners, pa.int32())), *columns]
-                if keep_ids:
-                    columns.append(pa.array(pieces, pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names=names + ["ids"] * keep_ids)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(pieces, pa.list_(pa.int32()))], names=names)
 
     rows = docs.select("id", F.col("text").cast("string"))
-    schema = f"id {docs.schema['id'].dataType.simpleString()}, " + ", ".join(f"{n} long" for n in names[1:])
-    return rows.mapInArrow(run, schema + ", ids array<int>" * keep_ids)
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, " + ", ".join(f"{n} long" for n in names[1:-1])
+    return rows.mapInArrow(run, schema + ", ids array<int>")
+
+
+def little_endian(ids: Column) -> Column:
+    """The ids as unsigned 32-bit numbers, lowest byte first."""
+
+    def turned(i: Column) -> Column:
+        digits = F.lpad(F.hex(i), 8, "0")
+        return F.concat(*[F.substring(digits, at, 2) for at in (7, 5, 3, 1)])
+
+    return F.unhex(F.array_join(F.transform(ids, turned), ""))
 
 
 def pack_documents(
@@ -172,47 +189,44 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece: where it lies in its document and in which sequence, at which offset.
 
-    ``length`` must be a multiple of the grain. With ``keep_ids`` the pieces carry their ids.
+    With ``keep_ids`` the pieces carry their ids.
     """
-    if length % GRAIN:
-        raise ValueError(f"length must be a multiple of {GRAIN}")
     named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     pieces = saved(cut_pieces(named, ranks_path, length, end_id, keep_ids), "pieces")
-    per_part = pieces.groupBy("step", "part").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("step").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = per_part.select("step", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    capacity = length // GRAIN
-    demand = np.zeros(capacity, np.int64)
-    for step, n in pieces.groupBy("step").count().collect():
-        demand[step - 1] = n
-
-    # Each row: ranks [low, high) of a step go to a pattern that takes ``each`` of them a sequence.
-    places, sequence, dealt = [], 0, np.zeros(capacity, np.int64)
-    for pattern, times in plan_sequences(demand, capacity):
-        for at in np.flatnonzero(pattern):
-            low, each = int(dealt[at]), int(pattern[at])
-            dealt[at] += each * times
-            places.append((int(at) + 1, low, int(dealt[at]), each, sequence))
-        sequence += times
-    schema = "step long, low long, high long, each long, base long"
-    # As many rows as steps and patterns allow, whatever the number of documents.
-    places = F.broadcast(docs.sparkSession.createDataFrame(places, schema))
-
-    ranked = pieces.join(firsts, ["step", "part"]).withColumn("rank", F.col("first") + F.col("nth"))
-    inside = (ranked["step"] == places["step"]) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high"))
-    placed = ranked.join(places, inside).withColumn("sequence_id", F.expr("base + (rank - low) div each"))
-    earlier = (
-        Window.partitionBy("sequence_id")
-        .orderBy(ranked["step"].desc(), "rank")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
+    # Written first, so that Spark knows its size when it chooses how to join the pieces with it.
+    firsts = saved(per_part.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0))), "ranks")
+    demand = np.zeros(length, np.int64)
+    for size, n in firsts.groupBy("length").agg(F.sum("n")).collect():
+        demand[size - 1] = n
+    schema = "length long, low long, high long, each long, sequence long, position long"
+    # As many rows as lengths and patterns allow, whatever the number of documents.
+    places = F.broadcast(docs.sparkSession.createDataFrame(plan_places(demand, length), schema))
+
+    ranked = pieces.join(firsts.drop("n"), ["length", "part"]).withColumn("rank", F.col("first") + F.col("nth"))
+    placed = (
+        ranked.join(places, "length")
+        .where("rank >= low and rank < high")
+        .withColumn("position", F.expr("position + (rank - low) % each * length"))
+        .withColumn("sequence", F.expr(f"sequence + (rank - low) div each + position div {length}"))
+        .withColumn("offset", F.col("position") % length)
+        .withColumn("room", F.least("length", length - F.col("offset")))
+    )
+    # A piece that reaches past its sequence goes on at the start of the next one.
+    cut = F.expr(
+        "explode(filter(array(struct(0L as skip, room as size, sequence, offset),"
+        " struct(room as skip, length - room as size, sequence + 1 as sequence, 0L as offset)), x -> x.size > 0))"
     )
-    return placed.select(
+    own = F.slice("ids", (F.col("cut.skip") + 1).cast("int"), F.col("cut.size").cast("int"))
+    is_whole = F.col("cut.size") == F.col("length")
+    return placed.withColumn("cut", cut).select(
         F.col("id").alias(id_column),
-        "start",
-        "length",
-        "ids_crc32",
+        (F.col("start") + F.col("cut.skip")).alias("start"),
+        F.col("cut.size").alias("length"),
+        F.when(is_whole, F.col("ids_crc32")).otherwise(F.crc32(little_endian(own))).alias("ids_crc32"),
         "doc_tokens",
-        "sequence_id",
-        F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"),
-        *["ids"] * keep_ids,
+        F.col("cut.sequence").alias("sequence_id"),
+        F.col("cut.offset").alias("offset"),
+        *[own.alias("ids")] * keep_ids,
     )
