@@ -172,10 +172,12 @@ def little_endian(ids: Column) -> Column:
     """The ids as unsigned 32-bit numbers, lowest byte first."""
 
     def turned(i: Column) -> Column:
-        digits = F.lpad(F.hex(i), 8, "0")
-        return F.concat(*[F.substring(digits, at, 2) for at in (7, 5, 3, 1)])
+        low, high = i.bitwiseAND(0xFF00), F.shiftrightunsigned(i, 8).bitwiseAND(0xFF00)
+        swapped = i.bitwiseAND(0xFF) * (1 << 24) + low * (1 << 8) + high + F.shiftrightunsigned(i, 24)
+        # The added bit keeps leading zeros.
+        return F.substring(F.hex(swapped + (1 << 32)), 2, 8)
 
-    return F.unhex(F.array_join(F.transform(ids, turned), ""))
+    return F.unhex(F.array_join(F.transform(ids.cast("array<long>"), turned), ""))
 
 
 def pack_documents(
