@@ -1,7 +1,7 @@
 """Shards that follow a Hilbert curve through the documents' metadata.
 
-Each metadata column is quantised into 2^bits steps of about equal row counts, the steps of
-all columns give a cell of a grid, and the Hilbert curve numbers the cells so that neighbours
+Each metadata column is quantised into 2^bits steps of about equal row counts, text by the order
+of its whole values. The steps of all columns give a cell of a grid, and the Hilbert curve numbers the cells so that neighbours
 on the curve are neighbours in every column. Documents sorted by that number and cut into
 runs of equal row counts give files whose min/max statistics are narrow in all the columns at
 once, so a reader prunes files on any of them.
@@ -31,16 +31,36 @@ BITS = 5
 _ROW_BITS = 33
 
 
-def ordinal(column: str, kind: T.DataType) -> Column:
-    """An order-preserving number: numbers as they are, text by its first six bytes."""
+def comparable(column: str, kind: T.DataType) -> Column:
+    """A value that orders as the column does: text stays whole, all else becomes a number."""
     if isinstance(kind, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
+        return F.col(column)
     if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return F.unix_timestamp(F.col(column).cast("timestamp")).cast("double")
     return F.col(column).cast("double")
 
 
+def text_cuts(rows: DataFrame, column: str, steps: int) -> list[tuple[str, int]]:
+    """The whole values that end a step of equal row counts, and how many steps each one ends.
+
+    The distinct values are sorted over all tasks and their row counts summed up in that order.
+    At most ``steps`` values come back, however many there are.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    ranged = saved(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "shard-values")
+    sums = ranged.groupBy("part").agg(F.sum("n").alias("n"))
+    # One row per sorted partition: as small as the partition count.
+    starts = sums.select(
+        "part",
+        (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"),
+        F.sum("n").over(Window.partitionBy()).alias("total"),
+    )
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    ends = ranged.join(F.broadcast(starts), "part").select("value", "n", "total", upto.alias("upto"))
+    ended = ends.select("value", F.expr(f"upto * {steps} div total - (upto - n) * {steps} div total").alias("ended"))
+    return [(row["value"], row["ended"]) for row in ended.where("ended > 0").collect()]
+
+
 def with_curve(cells: DataFrame, steps: Sequence[str], bits: int) -> DataFrame:
     """Add ``curve``: the position on the Hilbert curve of the grid cell that ``steps`` name.
 
@@ -113,18 +133,20 @@ def hilbert_shards(
             F.col(id_column).alias("id"),
             "size",
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            *[ordinal(c, kinds[c]).alias(f"d{i}") for i, c in enumerate(dimensions)],
+            *[comparable(c, kinds[c]).alias(f"d{i}") for i, c in enumerate(dimensions)],
         ),
         "shard-keys",
     )
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = rows.agg(*[F.percentile_approx(f"d{i}", shares).alias(f"d{i}") for i in range(len(dimensions))]).first()
+    names = [f"d{i}" for i in range(len(dimensions))]
+    texts = [name for name, c in zip(names, dimensions, strict=True) if isinstance(kinds[c], T.StringType)]
+    numbers = [name for name in names if name not in texts]
+    cuts = {name: text_cuts(rows, name, 1 << bits) for name in texts}
+    if numbers:
+        shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+        found = rows.agg(*[F.percentile_approx(name, shares).alias(name) for name in numbers]).first()
+        cuts |= {name: [(cut, 1) for cut in found[name] or []] for name in numbers}
     steps = [
-        sum(
-            (F.coalesce(F.col(f"d{i}") > cut, F.lit(False)).cast("int") for cut in sorted(cuts[f"d{i}"] or [])),
-            F.lit(0),
-        )
-        for i in range(len(dimensions))
+        sum((F.when(F.col(name) > cut, ended).otherwise(0) for cut, ended in cuts[name]), F.lit(0)) for name in names
     ]
     placed = rows.select("id", "size", "text_crc32", *[s.alias(f"s{i}") for i, s in enumerate(steps)])
     placed = with_curve(placed, [f"s{i}" for i in range(len(dimensions))], bits)
