@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.operators import aggregates, cleaning, effects, fleet, impact, marts, outages, quality, reports
+from rainfare.operators import aggregates, cleaning, distances, effects, fleet, impact, marts, outages, quality, reports
 from rainfare.operators import forecast as forecasting
 from rainfare.operators import weather as weather_ops
 from rainfare.plans.frames import TripFrames
@@ -435,6 +435,11 @@ def suspected_repeat_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.suspected_repeat_trips(frames(spark, source_dir).clean_trips)
 
 
+def implausible_distances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standard-fare trips whose distance contradicts their fare and duration."""
+    return distances.implausible_distances(frames(spark, source_dir).trips_processed)
+
+
 def late_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup date: reports after its first publication, and the revenue they changed."""
     return reports.late_record_report(read_trip_reports(spark, f"{source_dir.rstrip('/')}/trip_reports.parquet"))
