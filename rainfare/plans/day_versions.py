@@ -7,7 +7,8 @@
 A change writes the days it touches into folders of its own, for all tables, and publishes them
 together by adding one file to the manifest. Until that file is there, readers see the earlier
 version of every day; a change that stops halfway leaves only folders that nothing names. Days
-that a change doesn't touch keep their files. Replaced versions stay on disk, so that a reader
+that a change doesn't touch keep their files. A change may also add rows to days of a table whose
+rows never change each other: such a day then consists of several versions. Replaced versions stay on disk, so that a reader
 who began earlier can finish; storage rules may remove them once no reader needs them.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,7 +30,7 @@ from rainfare.plans.sinks import balanced_for
 
 DAY = "pickup_date"
 VERSION = "version"
-MANIFEST_SCHEMA = "revision long, pickup_date date, version string, state string"
+MANIFEST_SCHEMA = "revision long, pickup_date date, version string, state string, adds boolean"
 
 
 def on_days(df: DataFrame, days: Iterable[dt.date | None], column: str = DAY) -> DataFrame:
@@ -66,15 +67,30 @@ class DayVersions:
         return read_or_empty(self.spark, self.path("manifest"), MANIFEST_SCHEMA)
 
     def valid(self) -> DataFrame:
-        """The version and state of each day: one row per day."""
-        latest = F.max(F.struct("revision", "version", "state")).alias("latest")
-        return self.manifest().groupBy(DAY).agg(latest).select(DAY, "latest.version", "latest.state")
-
-    def read(self, table: str, schema: T.StructType, days: Iterable[dt.date | None] | None = None) -> DataFrame:
-        """The valid rows of a table, of all days or some. A filter on the date opens only its files."""
+        """One row per day: its latest version and state, and all ``parts``, oldest first.
+
+        The parts are the last version that replaced the day and those that added to it since.
+        """
+        replaced = F.coalesce(F.max(F.when(~F.coalesce("adds", F.lit(False)), F.col("revision"))), F.lit(0))
+        days = self.manifest().groupBy(DAY).agg(
+            F.max(F.struct("revision", "version", "state")).alias("latest"),
+            F.sort_array(F.collect_list(F.struct("revision", "version"))).alias("all"),
+            replaced.alias("replaced"),
+        )
+        parts = F.filter("all", lambda part: part["revision"] >= F.col("replaced"))["version"]
+        return days.select(DAY, "latest.version", "latest.state", parts.alias("parts"))
+
+    def read(
+        self, table: str, schema: T.StructType, days: Iterable[dt.date | None] | None = None, in_parts: bool = False
+    ) -> DataFrame:
+        """The valid rows of a table, of all days or some. A filter on the date opens only its files.
+
+        ``in_parts`` tells that changes may add to the days of this table.
+        """
         valid = self.valid()
-        entries = (valid if days is None else on_days(valid, days)).collect()
-        return self.read_versions(table, schema, [(row[DAY], row[VERSION]) for row in entries])
+        rows = (valid if days is None else on_days(valid, days)).collect()
+        entries = [(row[DAY], part) for row in rows for part in (row["parts"] if in_parts else [row[VERSION]])]
+        return self.read_versions(table, schema, entries)
 
     def read_versions(self, table: str, schema: T.StructType, entries: list[tuple[dt.date | None, str]]) -> DataFrame:
         """The rows of the given days in the given versions."""
@@ -98,16 +114,22 @@ class DayVersions:
     def new_version(self) -> str:
         return uuid.uuid4().hex
 
-    def write(self, table: str, rows: DataFrame, version: str) -> None:
-        """Write days of a table into the folder of a version that nothing names yet."""
-        balanced_for(rows, [DAY]).write.partitionBy(DAY).parquet(self.path(table, f"{VERSION}={version}"))
+    def write(self, table: str, rows: DataFrame, version: str, by_day: bool = False) -> None:
+        """Write days of a table into the folder of a version that nothing names yet.
+
+        Rows that come from files of one day each (``by_day``) need no shuffle to make few files.
+        """
+        (rows if by_day else balanced_for(rows, [DAY])).write.partitionBy(DAY).parquet(self.path(table, f"{VERSION}={version}"))
 
     def write_small(self, table: str, rows: DataFrame, version: str) -> None:
         """The same for a table of few rows a day: a folder per day would cost more than it saves."""
         rows.coalesce(1).write.parquet(self.path(table, f"{VERSION}={version}"))
 
-    def publish(self, version: str, states: dict[dt.date | None, str]) -> None:
-        """Make ``version`` the valid one of the given days, with one new file in the manifest."""
+    def publish(self, version: str, states: dict[dt.date | None, str], grown: Collection[dt.date | None] = ()) -> None:
+        """Make ``version`` valid for the given days, with one new file in the manifest.
+
+        It replaces their earlier versions, or adds to them on the ``grown`` days.
+        """
         last = self.manifest().agg(F.max("revision")).first()[0] or 0
-        rows = [(last + 1, day, version, state) for day, state in states.items()]
+        rows = [(last + 1, day, version, state, day in grown) for day, state in states.items()]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("manifest"))
