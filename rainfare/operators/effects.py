@@ -28,8 +28,8 @@ def determinant(rows: list[list[Column]]) -> Column:
 def least_squares(rows: DataFrame, group: str, target: str, measures: list[str]) -> DataFrame:
     """Per group: n, intercept, one coefficient per measure, and r2.
 
-    The fit follows from the summed products of the measures' differences from their means, so a
-    group is never gathered in one place. The measures are scaled to equal spread; their
+    The fit follows from the summed products of the measures' differences from their means. The
+    means, one row per group, go to every task, so a group is never gathered in one place. The measures are scaled to equal spread; their
     determinant then tells whether one of them is constant or follows from the others. In that
     case, the fit is not unique and all figures are NULL. r2 is NULL too if the target is constant.
     ``rows`` is read twice and must hold no NULL in the target and the measures.
@@ -38,7 +38,7 @@ def least_squares(rows: DataFrame, group: str, target: str, measures: list[str])
     means = rows.groupBy(F.col(group).alias("_group")).agg(
         *[F.avg(name).alias(f"mean_{name}") for name in names], *[F.max(F.abs(name)).alias(f"size_{name}") for name in names]
     )
-    joined = rows.join(means, rows[group].eqNullSafe(means["_group"]))
+    joined = rows.join(F.broadcast(means), rows[group].eqNullSafe(means["_group"]))
     off = {name: F.col(name) - F.col(f"mean_{name}") for name in names}
     pairs = list(combinations_with_replacement(names, 2))
     sums = joined.groupBy(group).agg(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainfare.operators.distances import implausible_distances
+from rainfare.operators.effects import least_squares
 from tests.rows import trip, trips_df
 
 
@@ -43,3 +44,10 @@ def test_absurd_distances_do_not_hide_smaller_errors(spark):
 @pytest.mark.parametrize("rows", [[], [(1, 1.0, 5.0, 5.0, 1.0)] * 9, [(i, i**2.0, i * 2.0, i**3.0, 1.0) for i in range(1, 4)]])
 def test_no_rows_without_a_unique_fit(spark, rows):
     assert implausible_distances(fact(spark, rows)).count() == 0
+
+
+def test_a_fit_does_not_gather_its_rows_in_one_task(spark):
+    rows = spark.range(9).selectExpr("1 as every", "double(id) as x", "double(id * id) as y").checkpoint()
+    plan = least_squares(rows, "every", "y", ["x"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
