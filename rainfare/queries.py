@@ -242,7 +242,7 @@ def outlier_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_rule_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations and valid share of each business rule over distinct records."""
-    return quality.rule_checks(frames(spark, source_dir).trips.distinct())
+    return quality.rule_checks(cleaning.distinct_trips(frames(spark, source_dir).trips))
 
 
 def trip_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
