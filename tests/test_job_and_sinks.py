@@ -151,6 +151,8 @@ def test_aggregations_combine_before_the_shuffle(spark, sf001, query):
     lines = tree.splitlines()
     exchanges = [i for i, line in enumerate(lines) if "Exchange" in line and "Broadcast" not in line]
     assert exchanges
-    for i in exchanges:
-        below = "\n".join(lines[i + 1 : i + 3])
-        assert "HashAggregate" in below or "ObjectHashAggregate" in below or "SortAggregate" in below
+    below = ["\n".join(lines[i + 1 : i + 3]) for i in exchanges]
+    # Only the removal of repeats, right above the scan, moves records before it groups them.
+    whole = [steps for steps in below if "Aggregate" not in steps]
+    assert len(whole) == 1
+    assert "Scan parquet" in whole[0]

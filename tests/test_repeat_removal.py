@@ -23,6 +23,7 @@ def steps_before_the_shuffle(df) -> list[str]:
 
 QUERIES = [
     "dedupe_trips",
+    "cleaning_summary",
 ]
 
 
