@@ -24,6 +24,7 @@ def steps_before_the_shuffle(df) -> list[str]:
 QUERIES = [
     "dedupe_trips",
     "cleaning_summary",
+    "stage_row_counts",
 ]
 
 
