@@ -25,6 +25,7 @@ QUERIES = [
     "dedupe_trips",
     "cleaning_summary",
     "stage_row_counts",
+    "clean_trips",
 ]
 
 
