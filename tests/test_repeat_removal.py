@@ -26,6 +26,7 @@ QUERIES = [
     "cleaning_summary",
     "stage_row_counts",
     "clean_trips",
+    "fare_quantiles_by_borough",
 ]
 
 
