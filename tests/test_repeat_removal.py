@@ -27,6 +27,7 @@ QUERIES = [
     "stage_row_counts",
     "clean_trips",
     "fare_quantiles_by_borough",
+    "processed_trips",
 ]
 
 
