@@ -28,6 +28,7 @@ QUERIES = [
     "clean_trips",
     "fare_quantiles_by_borough",
     "processed_trips",
+    "trip_metrics",
 ]
 
 
