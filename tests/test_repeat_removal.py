@@ -29,6 +29,7 @@ QUERIES = [
     "fare_quantiles_by_borough",
     "processed_trips",
     "trip_metrics",
+    "trip_rule_checks",
 ]
 
 
