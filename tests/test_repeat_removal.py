@@ -30,6 +30,7 @@ QUERIES = [
     "processed_trips",
     "trip_metrics",
     "trip_rule_checks",
+    "weather_coverage_check",
 ]
 
 
