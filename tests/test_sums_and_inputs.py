@@ -83,3 +83,11 @@ def test_one_huge_fare_is_an_outlier_and_not_an_error(spark):
     (row,) = outlier_summary(huge, ["fare_amount"]).collect()
     assert row.n_outliers == 1
     assert row["stddev"] == pytest.approx(1e15 / 20_001**0.5, rel=1e-6)
+
+
+def test_sums_need_no_decimal_for_each_value(spark, capsys):
+    cents = spark.range(1000).select((F.col("id") / 100).alias("x"))
+    total = cents.agg(exact_sum("x").alias("total"))
+    assert total.first()[0] == 4995.0
+    total.explain()
+    assert "decimal(18,2)" not in capsys.readouterr().out
