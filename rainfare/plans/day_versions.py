@@ -119,7 +119,8 @@ class DayVersions:
 
         Rows that come from files of one day each (``by_day``) need no shuffle to make few files.
         """
-        (rows if by_day else balanced_for(rows, [DAY])).write.partitionBy(DAY).parquet(self.path(table, f"{VERSION}={version}"))
+        rows = rows if by_day else balanced_for(rows, [DAY])
+        rows.write.option("compression", "zstd").partitionBy(DAY).parquet(self.path(table, f"{VERSION}={version}"))
 
     def write_small(self, table: str, rows: DataFrame, version: str) -> None:
         """The same for a table of few rows a day: a folder per day would cost more than it saves."""
