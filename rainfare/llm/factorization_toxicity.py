@@ -183,12 +183,12 @@ def with_toxicity(docs: DataFrame, machine: FactorizationMachine, text_column: s
     """``docs`` with ``toxicity``, the score of each text; texts stay where they are."""
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
-    @F.pandas_udf("double")
-    def toxicity(texts):
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
         out = [np.empty(0)]
-        for first, last, data, offsets in byte_chunks(pa.Array.from_pandas(texts, type=pa.string())):
+        for first, last, data, offsets in byte_chunks(texts):
             out.append(sigmoid(shared.value.margins(*distinct_terms(data, offsets), last - first)))
         scores = np.concatenate(out)
-        return type(texts)(np.where(scores < 1e-15, 0.0, scores))
+        return pa.array(np.where(scores < 1e-15, 0.0, scores))
 
     return docs.withColumn("toxicity", toxicity(F.col(text_column).cast("string")))

@@ -220,10 +220,15 @@ def redact(docs: DataFrame, tagger: SequenceTagger, text_column: str = "text") -
     """``docs`` with every span replaced by its kind in angle brackets."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
-    @F.pandas_udf("string")
-    def redacted(texts):
-        found = found_spans(texts.tolist(), shared.value)
-        return type(texts)([text and blanked(text, own + more) for text, (own, more) in zip(texts, found, strict=True)])
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.string())]
+        # Only a part of the texts is held as Python strings at a time.
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            part = texts.slice(first, TEXTS_AT_ONCE).to_pylist()
+            found = found_spans(part, shared.value)
+            parts.append(pa.array([text and blanked(text, own + more) for text, (own, more) in zip(part, found, strict=True)], pa.string()))
+        return pa.concat_arrays(parts)
 
     text = F.col(text_column)
     private = text.rlike("[0-9@]")

@@ -57,7 +57,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``size`` powers; sizes are rounded up so that chunks share one table."""
-    return _powers(1 << max(21, (size - 1).bit_length()))
+    return _powers(1 << max(CHUNK_BYTES.bit_length(), (size - 1).bit_length()))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
