@@ -38,7 +38,10 @@ class DigestIndex:
             self._append(empty, path or work_path(spark, "digest-index"))
 
     def _append(self, rows: DataFrame, path: str | None = None) -> None:
-        writer = rows.repartition(self.buckets, "digest").write.mode("append").format("parquet")
+        # Bucketing numbers rows this way. Each bucket goes to one task, so that an append adds one file
+        # for each bucket, whatever the number of tasks.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        writer = rows.repartition(self.buckets, bucket).write.mode("append").format("parquet")
         writer = writer.option("path", path) if path else writer
         writer.bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.name)
 

@@ -171,6 +171,17 @@ def test_index_drops_copies_within_and_across_batches(spark):
     spark.sql("DROP TABLE digest_index_test")
 
 
+def test_index_files_do_not_grow_with_the_number_of_tasks(spark, monkeypatch):
+    frame = type(spark.range(0))
+    deal_out = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, tasks, *keys: deal_out(self, tasks + 3, *keys))
+    index = DigestIndex(spark, "digest_index_files", buckets=4)
+    before = len(spark.table("digest_index_files").inputFiles())
+    index.add(docs_of(spark, [f"text {n}" for n in range(200)]))
+    assert len(spark.table("digest_index_files").inputFiles()) - before == 4
+    spark.sql("DROP TABLE digest_index_files")
+
+
 def test_tree_encoding_equals_encoding_at_once(spark):
     ranks = byte_bpe.read_ranks(byte_bpe.default_ranks("byte_bpe_50k.tiktoken"))
     whole, tree = byte_bpe.TreeEncoder(ranks, leaf_chars=10**9), byte_bpe.TreeEncoder(ranks, leaf_chars=8)
